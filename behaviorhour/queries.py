@@ -29,6 +29,8 @@ PRODUCTION_STOP_KEY = "1772928000000"
 SAMPLE_RANGE = ("1772928000000", "1773532800000")
 # The hour starting 2026-03-05 12:00:00 UTC.
 SAMPLE_HOUR_KEY = 1772712000
+# The landing table's file inside a data folder, streamed as it is.
+LANDING_FILE = "behavior_landing.parquet"
 # A zone half an hour off whole hours, where local buckets start at :30.
 SAMPLE_ZONE = "Asia/Kolkata"
 
@@ -37,11 +39,12 @@ def _events(spark: SparkSession, data_dir: str, zone: str = UTC) -> DataFrame:
     return P.valid_events(Tables(spark, data_dir).raw(), zone)
 
 
-def _tables(spark: SparkSession, label: str) -> tuple[ResultTable, ResultTable]:
+def _tables(spark: SparkSession, label: str, by_hour: bool = False) -> tuple[ResultTable, ResultTable]:
+    """Fresh user and article result tables; ``by_hour`` partitions them by hour."""
     base = fresh_dir(spark, label)
     return (
-        ResultTable(fresh_table_name(f"{label}_uid_hour"), f"{base}/uid_hour", "uid"),
-        ResultTable(fresh_table_name(f"{label}_aid_hour"), f"{base}/aid_hour", "aid"),
+        ResultTable(fresh_table_name(f"{label}_uid_hour"), f"{base}/uid_hour", "uid", by_hour),
+        ResultTable(fresh_table_name(f"{label}_aid_hour"), f"{base}/aid_hour", "aid", by_hour),
     )
 
 
@@ -318,7 +321,7 @@ def upsert_landing_into_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def _prior_tables(spark: SparkSession, data_dir: str, label: str) -> tuple[ResultTable, ResultTable]:
     """Fresh result tables holding the current content of the prior result tables."""
     t = Tables(spark, data_dir)
-    users, articles = _tables(spark, label)
+    users, articles = _tables(spark, label, by_hour=True)
     users.create(spark)
     users.replace(t.prior_users())
     articles.create(spark)
@@ -339,31 +342,29 @@ def append_new_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly.append_new_hours(Tables(spark, data_dir).raw(), users, articles)
 
 
+def _backfill_store(spark: SparkSession, label: str) -> tuple[hourly.BackfillStore, str]:
+    base = fresh_dir(spark, label)
+    return hourly.BackfillStore(f"{base}/tables"), f"{base}/staged"
+
+
 def hour_by_hour_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both result tables rebuilt one committed hour at a time."""
-    base = fresh_dir(spark, "backfill")
-    users, articles = _tables(spark, "backfill")
-    return hourly.hour_by_hour_backfill(
-        Tables(spark, data_dir).raw(), users, articles, hourly.BackfillLog(f"{base}/done"), f"{base}/staged"
-    )
+    store, staging = _backfill_store(spark, "backfill")
+    return hourly.hour_by_hour_backfill(Tables(spark, data_dir).raw(), store, staging)
 
 
 def restart_backfill_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A backfill stopped twice (after an hour, then inside one) and resumed to the end."""
-    base = fresh_dir(spark, "restart_backfill")
-    users, articles = _tables(spark, "restart_backfill")
+    store, staging = _backfill_store(spark, "restart_backfill")
     raw = Tables(spark, data_dir).raw()
-    progress = hourly.BackfillLog(f"{base}/done")
-    staging = f"{base}/staged"
     for stop_after, mid_hour, resume in ((3, False, False), (2, True, True)):
         try:
             hourly.hour_by_hour_backfill(
-                raw, users, articles, progress, staging,
-                resume=resume, stop_after=stop_after, stop_mid_hour=mid_hour,
+                raw, store, staging, resume=resume, stop_after=stop_after, stop_mid_hour=mid_hour
             )
         except hourly.BackfillStopped:
             pass
-    return hourly.hour_by_hour_backfill(raw, users, articles, progress, staging, resume=True)
+    return hourly.hour_by_hour_backfill(raw, store, staging, resume=True)
 
 
 # Streams over the landing table.
@@ -384,7 +385,7 @@ def stream_landing_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row key's current delivery, maintained from the landing stream."""
     sinks, checkpoint = _landing_sinks(spark, "stream_dedup")
     sinks.initialize(spark)
-    run_landing_stream(spark, Tables(spark, data_dir).path("behavior_landing"), sinks, checkpoint)
+    run_landing_stream(spark, data_dir, sinks, checkpoint, file_pattern=LANDING_FILE)
     return sinks.current_rows(spark)
 
 
@@ -393,25 +394,25 @@ def stream_landing_into_log(spark: SparkSession, data_dir: str) -> DataFrame:
     sinks, checkpoint = _landing_sinks(spark, "stream_into_log")
     t = Tables(spark, data_dir)
     sinks.initialize(spark, t.raw())
-    run_landing_stream(spark, t.path("behavior_landing"), sinks, checkpoint)
+    run_landing_stream(spark, data_dir, sinks, checkpoint, file_pattern=LANDING_FILE)
     return sinks.current_rows(spark).select(*RAW_COLUMNS)
 
 
 def stream_user_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-user hourly table maintained from the landing stream."""
-    users, _ = _tables(spark, "stream_users")
+    users, _ = _tables(spark, "stream_users", by_hour=True)
     sinks, checkpoint = _landing_sinks(spark, "stream_users", users=users)
     sinks.initialize(spark)
-    run_landing_stream(spark, Tables(spark, data_dir).path("behavior_landing"), sinks, checkpoint)
+    run_landing_stream(spark, data_dir, sinks, checkpoint, file_pattern=LANDING_FILE)
     return users.read(spark)
 
 
 def stream_article_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-article hourly table maintained from the landing stream."""
-    _, articles = _tables(spark, "stream_articles")
+    _, articles = _tables(spark, "stream_articles", by_hour=True)
     sinks, checkpoint = _landing_sinks(spark, "stream_articles", articles=articles)
     sinks.initialize(spark)
-    run_landing_stream(spark, Tables(spark, data_dir).path("behavior_landing"), sinks, checkpoint)
+    run_landing_stream(spark, data_dir, sinks, checkpoint, file_pattern=LANDING_FILE)
     return articles.read(spark)
 
 
@@ -420,14 +421,14 @@ def stream_validate_and_quarantine(spark: SparkSession, data_dir: str) -> DataFr
     base = fresh_dir(spark, "stream_quarantine")
     sinks, checkpoint = _landing_sinks(spark, "stream_quarantine", quarantine_path=f"{base}/quarantine")
     sinks.initialize(spark)
-    run_landing_stream(spark, Tables(spark, data_dir).path("behavior_landing"), sinks, checkpoint)
+    run_landing_stream(spark, data_dir, sinks, checkpoint, file_pattern=LANDING_FILE)
     return sinks.quarantine(spark)
 
 
 def stream_late_cutoff_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-user hourly table from the stream, each hour closed two hours after it ends."""
-    users, _ = _tables(spark, "stream_late_cutoff")
+    users, _ = _tables(spark, "stream_late_cutoff", by_hour=True)
     sinks, checkpoint = _landing_sinks(spark, "stream_late_cutoff", users=users, late_after=10800)
     sinks.initialize(spark)
-    run_landing_stream(spark, Tables(spark, data_dir).path("behavior_landing"), sinks, checkpoint)
+    run_landing_stream(spark, data_dir, sinks, checkpoint, file_pattern=LANDING_FILE)
     return users.read(spark)

@@ -32,16 +32,27 @@ from behaviorhour.operators.landing import current_deliveries, rejected_deliveri
 from behaviorhour.operators.prepare import valid_events
 from behaviorhour.operators.rollups import both_hourly_counts, split_stacked, stacked_results
 from behaviorhour.schema import LANDING_COLUMNS, LANDING_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
-from behaviorhour.sinks.tables import ResultTable
+from behaviorhour.sinks.tables import ResultTable, dynamic_overwrite
 
 CURRENT_COLUMNS = RAW_COLUMNS + ["arrived_at"]
 
 
-def landing_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The landing folder as a stream of deliveries with the fixed landing schema."""
+def landing_stream(
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int | None = None,
+    file_pattern: str | None = None,
+) -> DataFrame:
+    """The landing folder as a stream of deliveries with the fixed landing schema.
+
+    New files in ``folder`` (optionally only those matching ``file_pattern``)
+    are picked up oldest first, ``files_per_batch`` at a time.
+    """
     reader = spark.readStream.schema(LANDING_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
     return reader.parquet(folder)
 
 
@@ -115,10 +126,12 @@ class LandingSinks:
         ).partitionBy("bucket").parquet(self.current_path)
 
     def _write_hours(self, rows: DataFrame, overwrite_all: bool = False) -> None:
-        mode = "static" if overwrite_all else "dynamic"
-        rows.select(*CURRENT_COLUMNS, "hour_key").hint("rebalance", "hour_key").write.option(
-            "partitionOverwriteMode", mode
-        ).insertInto(self.hours_table, overwrite=True)
+        out = rows.select(*CURRENT_COLUMNS, "hour_key").hint("rebalance", "hour_key").write
+        if overwrite_all:
+            out.insertInto(self.hours_table, overwrite=True)
+            return
+        with dynamic_overwrite(rows.sparkSession):
+            out.insertInto(self.hours_table, overwrite=True)
 
     def read_current(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(self.current_schema()).parquet(self.current_path)
@@ -221,13 +234,14 @@ def run_landing_stream(
     sinks: LandingSinks,
     checkpoint: str,
     files_per_batch: int | None = None,
+    file_pattern: str | None = None,
 ):
     """Runs the landing stream until every available file is processed, then stops.
 
     Progress and offsets live in ``checkpoint``; running again with the same
     checkpoint resumes after the last completed batch.
     """
-    stream = landing_stream(spark, landing_folder, files_per_batch)
+    stream = landing_stream(spark, landing_folder, files_per_batch, file_pattern)
     query = (
         stream.writeStream.foreachBatch(sinks.apply_batch)
         .option("checkpointLocation", checkpoint)
