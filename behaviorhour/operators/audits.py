@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from behaviorhour.functions.codes import any_code_malformed, code_malformed
 from behaviorhour.functions.times import UTC, hour_key, hour_labels
+from behaviorhour.operators.prepare import with_computed
 from behaviorhour.schema import CODE_COLUMNS, LANDING_COLUMNS
 from behaviorhour.sources.cells import READER_CELLS, cell_is, decode_value, is_reader_cell
 
@@ -73,9 +74,10 @@ def late_row_report(landing: DataFrame, late_after_seconds: int = 7200, zone: st
     a missing id or no valid hour are left out.
     """
     distinct = landing.select(*LANDING_COLUMNS).distinct()
-    keyed = distinct.where(
+    usable_ids = distinct.where(
         ~any_code_malformed() & F.col("uid").isNotNull() & F.col("aid").isNotNull()
-    ).withColumn("hour_key", hour_key("behavior_time", zone))
+    )
+    keyed = with_computed(usable_ids, ["arrived_at"], {"hour_key": hour_key("behavior_time", zone)})
     usable = keyed.where(F.col("hour_key") != 0)
     deadline = F.timestamp_seconds(F.col("hour_key") + F.lit(late_after_seconds))
     per_hour = usable.groupBy("hour_key").agg(

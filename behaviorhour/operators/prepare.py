@@ -66,23 +66,39 @@ def tag_invalid_rows(raw: DataFrame, zone: str = UTC) -> DataFrame:
     )
 
 
+def with_computed(df: DataFrame, keep: list, computed: dict) -> DataFrame:
+    """``keep`` columns plus ``computed`` ones, each evaluated once per row.
+
+    Spark pushes a filter below the projection that computes the columns it
+    tests and inlines their expressions there, and a filter shares no common
+    subexpressions, so a filter on a parsed hour key would parse every row
+    again. Emitting the computed columns from a one-row generator (``inline``
+    of a one-element array of structs) keeps later filters above it.
+    """
+    fields = F.struct(*[c.alias(name) for name, c in computed.items()])
+    return df.select(*keep, F.inline(F.array(fields)))
+
+
 def valid_events(raw: DataFrame, zone: str = UTC) -> DataFrame:
     """Valid rows with their ids, hour key and decoded flags, ready for the rollups.
 
     Columns: rowkey, uid, aid, hour_key, is_publish, is_view, is_comment.
-    Repeated actions under different row keys all stay.
+    Repeated actions under different row keys all stay. The id checks reach
+    the Parquet scan; the hour key is parsed once per row.
     """
     flags = decoded_flags()
-    decoded = raw.select(
-        "rowkey",
-        "uid",
-        "aid",
-        hour_key("behavior_time", zone).alias("hour_key"),
-        flags["is_publish"].alias("is_publish"),
-        flags["is_view"].alias("is_view"),
-        flags["is_comment"].alias("is_comment"),
+    with_ids = raw.where(F.col("uid").isNotNull() & F.col("aid").isNotNull())
+    decoded = with_computed(
+        with_ids,
+        ["rowkey", "uid", "aid"],
+        {
+            "hour_key": hour_key("behavior_time", zone),
+            "is_publish": flags["is_publish"],
+            "is_view": flags["is_view"],
+            "is_comment": flags["is_comment"],
+        },
     )
-    return decoded.where(is_valid())
+    return decoded.where(F.col("hour_key") != 0)
 
 
 def lookup_hour(events: DataFrame, key: int) -> DataFrame:
