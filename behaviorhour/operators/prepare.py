@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from behaviorhour.functions.codes import decoded_flags
 from behaviorhour.functions.times import UTC, event_time, hour_key, hour_labels
+from behaviorhour.schema import RAW_COLUMNS
 
 # Reject reasons, in the order in which they are checked.
 MISSING_AID = "missing_aid"
@@ -84,21 +85,27 @@ def valid_events(raw: DataFrame, zone: str = UTC) -> DataFrame:
 
     Columns: rowkey, uid, aid, hour_key, is_publish, is_view, is_comment.
     Repeated actions under different row keys all stay. The id checks reach
-    the Parquet scan; the hour key is parsed once per row.
+    the Parquet scan; the hour key is parsed once per row, and flags (and
+    the code columns they need) are pruned away when no consumer uses them.
     """
+    valid = valid_raw_rows(raw, zone)
     flags = decoded_flags()
-    with_ids = raw.where(F.col("uid").isNotNull() & F.col("aid").isNotNull())
-    decoded = with_computed(
-        with_ids,
-        ["rowkey", "uid", "aid"],
-        {
-            "hour_key": hour_key("behavior_time", zone),
-            "is_publish": flags["is_publish"],
-            "is_view": flags["is_view"],
-            "is_comment": flags["is_comment"],
-        },
+    return valid.select(
+        "rowkey",
+        "uid",
+        "aid",
+        "hour_key",
+        flags["is_publish"].alias("is_publish"),
+        flags["is_view"].alias("is_view"),
+        flags["is_comment"].alias("is_comment"),
     )
-    return decoded.where(F.col("hour_key") != 0)
+
+
+def valid_raw_rows(raw: DataFrame, zone: str = UTC) -> DataFrame:
+    """Valid rows with their original text columns and ``hour_key``."""
+    with_ids = raw.where(F.col("uid").isNotNull() & F.col("aid").isNotNull())
+    keyed = with_computed(with_ids, RAW_COLUMNS, {"hour_key": hour_key("behavior_time", zone)})
+    return keyed.where(F.col("hour_key") != 0)
 
 
 def lookup_hour(events: DataFrame, key: int) -> DataFrame:

@@ -69,14 +69,16 @@ def top_users_overall(user_rows: DataFrame, k: int = 20) -> DataFrame:
 def hot_key_report(events: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Users and articles holding at least ``min_share`` of the valid rows.
 
-    Both entities are counted in one grouping-sets pass; the total is a
-    scalar subquery, so no row is joined against it.
+    Both entities are counted in one grouping-sets pass. The total is a
+    scalar subquery summing the per-user counts of that same aggregation,
+    whose shuffle Spark reuses, so the events are scanned once and no row is
+    joined against the total.
     """
-    total = events.select(F.count(F.lit(1))).scalar()
     counts = events.groupingSets([["uid"], ["aid"]], "uid", "aid").agg(
         F.count(F.lit(1)).alias("row_count"), F.grouping_id().alias("gid")
     )
     is_user = F.col("gid") == 1
+    total = counts.where(is_user).select(F.sum("row_count")).scalar()
     out = counts.select(
         F.when(is_user, F.lit("user")).otherwise(F.lit("article")).alias("entity"),
         F.when(is_user, F.col("uid")).otherwise(F.col("aid")).alias("entity_id"),

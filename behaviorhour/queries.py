@@ -205,8 +205,7 @@ def scan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid actions stored under more than one row key."""
-    keyed = P.tag_invalid_rows(Tables(spark, data_dir).raw())
-    valid = keyed.where(F.col("reject_reason").isNull()).select(*RAW_COLUMNS)
+    valid = P.valid_raw_rows(Tables(spark, data_dir).raw()).select(*RAW_COLUMNS)
     return reports.duplicate_event_report(valid)
 
 
