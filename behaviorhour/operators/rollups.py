@@ -106,8 +106,11 @@ def both_hourly_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def stacked_results(counts: DataFrame, zone: str = UTC) -> DataFrame:
-    """Labels ``both_hourly_counts`` rows in the stacked result layout."""
+def stacked_results(counts: DataFrame, zone: str = UTC, keep_key: bool = False) -> DataFrame:
+    """Labels ``both_hourly_counts`` rows in the stacked result layout.
+
+    With ``keep_key`` the bucket key is kept as a last ``hour_key`` column.
+    """
     labels = hour_labels("hour_key", zone)
     return counts.select(
         "entity",
@@ -115,6 +118,7 @@ def stacked_results(counts: DataFrame, zone: str = UTC) -> DataFrame:
         *_counts(F.col("publish"), F.col("view"), F.col("comment")),
         labels["day_time"].alias("day_time"),
         labels["hour_time"].alias("hour_time"),
+        *(["hour_key"] if keep_key else []),
     )
 
 
