@@ -9,7 +9,6 @@ directory and fresh catalog table names, so runs never collide.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from behaviorhour.catalog import Tables
 from behaviorhour.functions.times import UTC
