@@ -118,3 +118,20 @@ def test_incremental_refresh_replaces_only_touched_hours(spark, small_dir):
     expected = kept.unionByName(new_users)
     got = out.where(F.col("entity") == "user").drop("entity").withColumnRenamed("entity_id", "uid")
     assert bag(got) == bag(expected.select(*got.columns))
+
+
+def test_late_cutoff_ignores_late_deliveries_entirely(spark):
+    late = [
+        # Arrives 04:20, past 00:00 + 3h: neither added nor superseding r1.
+        ("r6", "u6", None, "1", None, "a6", "2026-03-01 00:05:00", at(200), 17),
+        ("r1", "u9", None, "1", None, "a9", "2026-03-01 00:10:00", at(200), 17),
+    ]
+    rows = [d for d in DELIVERIES if d[0] != "r3"] + late
+    folder, sinks, checkpoint, df = _stream_case(spark, rows, [[4], [6], [17]], late_after=10800)
+    run_landing_stream(spark, folder, sinks, checkpoint, files_per_batch=1, file_pattern="part-*.parquet")
+    deadline = F.timestamp_seconds(P.hour_key("behavior_time") + F.lit(10800))
+    on_time = L.counting_deliveries(df).where(F.col("arrived_at") < deadline)
+    events = P.valid_events(L.current_deliveries(on_time).select(*RAW_COLUMNS))
+    got = bag(sinks.users.read(spark))
+    assert got == bag(rollups.user_hourly(events))
+    assert not any(r[0] in ("u6", "u9") for r in got)
