@@ -8,12 +8,14 @@ with the look-ahead rewritten as a consumed non-digit, since DuckDB's
 regular expressions have no look-ahead.
 """
 
-# Decoded raw rows: flags, malformed mark, hour key. Shared by the statements below.
-DECODED = r"""
+# Decoded raw rows: flags, malformed mark, hour key, rollups. Shared by the
+# statements below; {local_seconds} reads the wall-clock seconds in a zone and
+# {bucket_start} is the bucket start's local timestamp.
+DECODED_TEMPLATE = r"""
 WITH parts AS (
   SELECT *,
     regexp_extract(behavior_time,
-      '^[ \t]*([0-9]{4})-[ \t]*([0-9]{1,2})-[ \t]*([0-9]{1,2}) [ \t]*([0-9]{1,2}):[ \t]*([0-9]{1,2}):[ \t]*([0-9]{1,2})(?:[^0-9]|$)',
+      '^[ \t]*([0-9]{{4}})-[ \t]*([0-9]{{1,2}})-[ \t]*([0-9]{{1,2}}) [ \t]*([0-9]{{1,2}}):[ \t]*([0-9]{{1,2}}):[ \t]*([0-9]{{1,2}})(?:[^0-9]|$)',
       ['y', 'mo', 'd', 'h', 'mi', 's']) AS f
   FROM behavior_log
 ), fields AS (
@@ -35,8 +37,8 @@ WITH parts AS (
     (publish_code IS NOT NULL AND publish_code <> 'null' AND NOT coalesce(regexp_full_match(publish_code, '[+-]?[0-9]+') AND TRY_CAST(publish_code AS INTEGER) IS NOT NULL, false))
     OR (view_code IS NOT NULL AND view_code <> 'null' AND NOT coalesce(regexp_full_match(view_code, '[+-]?[0-9]+') AND TRY_CAST(view_code AS INTEGER) IS NOT NULL, false))
     OR (comment_code IS NOT NULL AND comment_code <> 'null' AND NOT coalesce(regexp_full_match(comment_code, '[+-]?[0-9]+') AND TRY_CAST(comment_code AS INTEGER) IS NOT NULL, false)) AS bad_code,
-    coalesce(event_seconds - event_seconds % 3600, 0) AS hour_key
-  FROM secs
+    coalesce(local_seconds - local_seconds % 3600, 0) AS hour_key
+  FROM (SELECT *, {local_seconds} AS local_seconds FROM secs)
 ), tagged AS (
   SELECT *,
     CASE WHEN aid IS NULL THEN 'missing_aid' WHEN uid IS NULL THEN 'missing_uid'
@@ -45,8 +47,8 @@ WITH parts AS (
 ), valid AS (
   SELECT * FROM tagged WHERE reject_reason IS NULL
 ), labelled AS (
-  SELECT *, strftime(make_timestamp(hour_key * 1000000), '%Y-%m-%d') AS day_time,
-    CAST(hour(make_timestamp(hour_key * 1000000)) AS INTEGER) AS hour_time
+  SELECT *, strftime({bucket_start}, '%Y-%m-%d') AS day_time,
+    CAST(hour({bucket_start}) AS INTEGER) AS hour_time
   FROM valid
 ), user_hourly AS (
   SELECT uid, CAST(sum(is_publish + is_view + is_comment) AS INTEGER) AS behavior_total,
@@ -68,6 +70,20 @@ WITH parts AS (
 )
 """
 
+UTC_SECONDS = "event_seconds"
+UTC_BUCKET_START = "make_timestamp(hour_key * 1000000)"
+
+
+def decoded_in_zone(zone: str) -> str:
+    """The shared statement with times read and labelled in ``zone``."""
+    return DECODED_TEMPLATE.format(
+        local_seconds=f"CAST(epoch(make_timestamp(event_seconds * 1000000) AT TIME ZONE '{zone}') AS BIGINT)",
+        bucket_start=f"timezone('{zone}', to_timestamp(hour_key))",
+    )
+
+
+DECODED = DECODED_TEMPLATE.format(local_seconds=UTC_SECONDS, bucket_start=UTC_BUCKET_START)
+
 RESULT = "behavior_total, behavior_publish, behavior_view, behavior_comment, day_time, hour_time"
 
 
@@ -175,6 +191,7 @@ EXPORT_HOURLY_TEXT_SQL = _q(
   day_time, hour_time) AS line FROM stacked"""
 )
 RECREATE_TABLE_SQL = ARTICLE_HOURLY_SQL
+HOURLY_ROLLUPS_IN_ZONE_SQL = decoded_in_zone("Asia/Kolkata") + "SELECT * FROM stacked"
 REFRESH_BELOW_STOP_KEY_SQL = FULL_REFRESH_SQL.replace(
     "FROM behavior_log\n", "FROM behavior_log WHERE rowkey < '1772928000000'\n", 1
 )
@@ -268,6 +285,7 @@ EXPECTED_SQL = {
     "hour_by_hour_backfill": FULL_REFRESH_SQL,
     "restart_backfill_after_stop": FULL_REFRESH_SQL,
     "recreate_table": RECREATE_TABLE_SQL,
+    "hourly_rollups_in_zone": HOURLY_ROLLUPS_IN_ZONE_SQL,
     "refresh_diff_preview": REFRESH_DIFF_PREVIEW_SQL,
     "load_text_into_table": LOAD_TEXT_INTO_TABLE_SQL,
     "find_malformed_codes": FIND_MALFORMED_CODES_SQL,
