@@ -12,12 +12,12 @@ regular expressions have no look-ahead.
 # statements below; {local_seconds} reads the wall-clock seconds in a zone and
 # {bucket_start} is the bucket start's local timestamp.
 DECODED_TEMPLATE = r"""
-WITH parts AS (
+WITH {prelude} parts AS (
   SELECT *,
     regexp_extract(behavior_time,
       '^[ \t]*([0-9]{{4}})-[ \t]*([0-9]{{1,2}})-[ \t]*([0-9]{{1,2}}) [ \t]*([0-9]{{1,2}}):[ \t]*([0-9]{{1,2}}):[ \t]*([0-9]{{1,2}})(?:[^0-9]|$)',
       ['y', 'mo', 'd', 'h', 'mi', 's']) AS f
-  FROM behavior_log
+  FROM {source}
 ), fields AS (
   SELECT *,
     TRY_CAST(f.y AS INTEGER) AS y, TRY_CAST(f.mo AS INTEGER) AS mo, TRY_CAST(f.d AS INTEGER) AS d,
@@ -77,12 +77,40 @@ UTC_BUCKET_START = "make_timestamp(hour_key * 1000000)"
 def decoded_in_zone(zone: str) -> str:
     """The shared statement with times read and labelled in ``zone``."""
     return DECODED_TEMPLATE.format(
+        prelude="",
+        source="behavior_log",
         local_seconds=f"CAST(epoch(make_timestamp(event_seconds * 1000000) AT TIME ZONE '{zone}') AS BIGINT)",
         bucket_start=f"timezone('{zone}', to_timestamp(hour_key))",
     )
 
 
-DECODED = DECODED_TEMPLATE.format(local_seconds=UTC_SECONDS, bucket_start=UTC_BUCKET_START)
+DECODED = DECODED_TEMPLATE.format(
+    prelude="", source="behavior_log", local_seconds=UTC_SECONDS, bucket_start=UTC_BUCKET_START
+)
+
+
+def _malformed(c: str) -> str:
+    return (
+        f"({c} IS NOT NULL AND {c} <> 'null' AND NOT coalesce(regexp_full_match({c}, '[+-]?[0-9]+') "
+        f"AND TRY_CAST({c} AS INTEGER) IS NOT NULL, false))"
+    )
+
+
+# Each row key's current landed delivery: malformed deliveries never count; the
+# latest arrival wins, then the greatest text, compared bytewise, nulls lowest.
+CURRENT_DELIVERIES = f"""
+counting AS (
+  SELECT * FROM behavior_landing
+  WHERE NOT ({_malformed('publish_code')} OR {_malformed('view_code')} OR {_malformed('comment_code')})
+), current_rows AS (
+  SELECT rowkey, uid, publish_code, view_code, comment_code, aid, behavior_time, arrived_at FROM counting
+  QUALIFY row_number() OVER (PARTITION BY rowkey ORDER BY arrived_at DESC, behavior_time DESC NULLS LAST,
+    uid DESC NULLS LAST, aid DESC NULLS LAST, publish_code DESC NULLS LAST, view_code DESC NULLS LAST,
+    comment_code DESC NULLS LAST) = 1
+),"""
+CURRENT_DECODED = DECODED_TEMPLATE.format(
+    prelude=CURRENT_DELIVERIES, source="current_rows", local_seconds=UTC_SECONDS, bucket_start=UTC_BUCKET_START
+)
 
 RESULT = "behavior_total, behavior_publish, behavior_view, behavior_comment, day_time, hour_time"
 
@@ -191,6 +219,23 @@ EXPORT_HOURLY_TEXT_SQL = _q(
   day_time, hour_time) AS line FROM stacked"""
 )
 RECREATE_TABLE_SQL = ARTICLE_HOURLY_SQL
+GROUP_BY_HOUR_SQL = _q("SELECT hour_key, day_time, hour_time, count(*) AS record_count FROM labelled GROUP BY ALL")
+QUARANTINE_INVALID_ROWS_SQL = _q(
+    """SELECT rowkey, uid, publish_code, view_code, comment_code, aid, behavior_time, reject_reason
+FROM tagged WHERE reject_reason IS NOT NULL"""
+)
+STREAM_LANDING_DEDUP_SQL = "WITH " + CURRENT_DELIVERIES.rstrip(",") + " SELECT * FROM current_rows"
+MERGED_LOG_SQL = (
+    "WITH "
+    + CURRENT_DELIVERIES.rstrip(",")
+    + """
+SELECT rowkey, uid, publish_code, view_code, comment_code, aid, behavior_time FROM behavior_log
+WHERE rowkey NOT IN (SELECT rowkey FROM current_rows)
+UNION ALL
+SELECT rowkey, uid, publish_code, view_code, comment_code, aid, behavior_time FROM current_rows"""
+)
+STREAM_USER_HOURLY_SQL = CURRENT_DECODED + f"SELECT uid, {RESULT} FROM user_hourly"
+STREAM_ARTICLE_HOURLY_SQL = CURRENT_DECODED + f"SELECT aid, {RESULT} FROM article_hourly"
 HOURLY_ROLLUPS_IN_ZONE_SQL = decoded_in_zone("Asia/Kolkata") + "SELECT * FROM stacked"
 REFRESH_BELOW_STOP_KEY_SQL = FULL_REFRESH_SQL.replace(
     "FROM behavior_log\n", "FROM behavior_log WHERE rowkey < '1772928000000'\n", 1
@@ -285,6 +330,14 @@ EXPECTED_SQL = {
     "hour_by_hour_backfill": FULL_REFRESH_SQL,
     "restart_backfill_after_stop": FULL_REFRESH_SQL,
     "recreate_table": RECREATE_TABLE_SQL,
+    "group_by_hour": GROUP_BY_HOUR_SQL,
+    "quarantine_invalid_rows": QUARANTINE_INVALID_ROWS_SQL,
+    "stream_landing_dedup": STREAM_LANDING_DEDUP_SQL,
+    "stream_landing_into_log": MERGED_LOG_SQL,
+    "upsert_landing_into_log": MERGED_LOG_SQL,
+    "stream_user_hourly": STREAM_USER_HOURLY_SQL,
+    "stream_restart_from_checkpoint": STREAM_USER_HOURLY_SQL,
+    "stream_article_hourly": STREAM_ARTICLE_HOURLY_SQL,
     "hourly_rollups_in_zone": HOURLY_ROLLUPS_IN_ZONE_SQL,
     "refresh_diff_preview": REFRESH_DIFF_PREVIEW_SQL,
     "load_text_into_table": LOAD_TEXT_INTO_TABLE_SQL,
