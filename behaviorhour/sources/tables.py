@@ -83,7 +83,11 @@ def spread(df: DataFrame) -> DataFrame:
     a large single-row-group file would otherwise be decoded by one task. A
     scan of many files already has enough tasks and is returned as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        tasks = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) cannot tell;
+        # the scan is then left as it is.
+        return df
+    return df.repartition(cores) if tasks < cores else df
