@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from behaviorhour.llm import exact_dedup, language_id, simhash
+from behaviorhour.llm import exact_dedup, language_id, packing, simhash
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -32,3 +34,9 @@ def group_documents_by_simhash(spark: SparkSession, sf_dir: str) -> DataFrame:
 def find_exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each document, tell which of the documents with the same text stays."""
     return exact_dedup.exact_duplicates(_table(spark, sf_dir, "documents"))
+
+
+def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pack all documents into training sequences of 2048 tokens, each document closed by the id 1."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(_table(spark, sf_dir, "documents"), tokenizer, end_id=1)
