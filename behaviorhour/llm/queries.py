@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from behaviorhour.llm import exact_dedup, language_id, packing, simhash
+from behaviorhour.llm import exact_dedup, language_id, line_templates, packing, simhash
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -40,3 +40,9 @@ def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack all documents into training sequences of 2048 tokens, each document closed by the id 1."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack_documents(_table(spark, sf_dir, "documents"), tokenizer, end_id=1)
+
+
+def drop_recurring_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the lines whose template recurs across documents."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    return line_templates.drop_recurring_lines(docs, dropped="dropped_lines")
