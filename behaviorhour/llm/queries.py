@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from behaviorhour.llm import exact_dedup, language_id, line_templates, packing, simhash
+from behaviorhour.llm import class_lm, exact_dedup, language_id, line_templates, packing, simhash
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -46,3 +46,9 @@ def drop_recurring_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document without the lines whose template recurs across documents."""
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
     return line_templates.drop_recurring_lines(docs, dropped="dropped_lines")
+
+
+def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score all documents with a class bigram model learnt from six sevenths of them."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text", _held_out(7).alias("held_out"))
+    return class_lm.score_documents(docs)
