@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from behaviorhour.llm import class_lm, exact_dedup, language_id, line_templates, packing, simhash
+from behaviorhour.llm import class_lm, exact_dedup, language_id, line_templates, packing, simhash, vector_dedup
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -52,3 +52,8 @@ def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score all documents with a class bigram model learnt from six sevenths of them."""
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text", _held_out(7).alias("held_out"))
     return class_lm.score_documents(docs)
+
+
+def link_near_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Link embeddings of equal label with a cosine of at least 0.93."""
+    return vector_dedup.near_vectors(_table(spark, sf_dir, "embeddings"))
