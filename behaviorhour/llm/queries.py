@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from behaviorhour.llm import class_lm, exact_dedup, language_id, line_templates, packing, simhash, vector_dedup
+from behaviorhour.llm import class_lm, exact_dedup, language_id, line_templates, packing, segmentations, simhash, vector_dedup
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -57,3 +57,9 @@ def score_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def link_near_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Link embeddings of equal label with a cosine of at least 0.93."""
     return vector_dedup.near_vectors(_table(spark, sf_dir, "embeddings"))
+
+
+def sample_text_segmentations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Two distinct sampled ways to cut each document into SentencePiece pieces."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return segmentations.sample_segmentations(_table(spark, sf_dir, "documents"), model)
