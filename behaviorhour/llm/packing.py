@@ -17,7 +17,7 @@ from behaviorhour.llm.tokens import word_encoder
 #: Lengths are planned in steps of so many tokens.
 GRAIN = 8
 #: Pieces that are ranked together in one task.
-RANKED = 200_000
+RANKED = 20_000
 
 
 def _cut(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, length: int, with_ids: bool) -> Iterator[pa.RecordBatch]:

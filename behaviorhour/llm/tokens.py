@@ -8,45 +8,48 @@ from functools import cache
 
 from tokenizers import Tokenizer
 
-#: Words that a worker remembers before it starts afresh.
-REMEMBERED = 800_000
+#: Words that a worker remembers before it forgets those it has not met since.
+REMEMBERED = 700_000
 
 
-class WordEncoder:
-    """Encodes texts with a tokenizer whose tokens never span white space.
+class WordEncoder(dict):
+    """Encodes texts with a lower-casing tokenizer whose tokens never span white space.
 
-    Lower-casing A-Z first is harmless, as the tokenizer lower-cases too. A
-    text's ids are then the ids of its words in order, so each distinct word
-    is encoded once. A full stop or comma behind a Latin letter is a token of
-    its own and needs no new entry.
+    Lower-casing A-Z first is harmless. A text's ids are then the ids of its
+    words in order, so each distinct word is encoded once; the encoder is the
+    table of the words it has met. A word of ASCII letters is one unit for the
+    tokenizer and goes straight to its model. A full stop or comma behind a
+    letter is a token of its own.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
+        self.model = self.tokenizer.model
+        self.older: dict[bytes, bytes] = {}
+        self.stops = {mark: self._whole(mark) for mark in (b".", b",")}
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text as little-endian unsigned 32-bit integers."""
-        words = text.lower().split()
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            self._learn(set(words))
-            return b"".join(map(self.known.__getitem__, words))
-
-    def _learn(self, words: set[bytes]) -> None:
-        known = self.known
-        if len(known) > REMEMBERED:
-            known.clear()
-        fresh = [word for word in words if word not in known]
-        bare = {word: word[:-1] for word in fresh if word[-1:] in (b".", b",") and word[-2:-1].isalpha()}
-        wanted = [w for w in {b".", b",", *(bare.get(word, word) for word in fresh)} if w not in known]
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in wanted], add_special_tokens=False)
-        for word, ids in zip(wanted, found):
-            known[word] = array("I", ids.ids).tobytes()
-        for word, stem in bare.items():
-            known[word] = known[stem] + known[word[-1:]]
+        if len(self) > REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+        return b"".join(map(self.__getitem__, text.lower().split()))
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            stop = self.stops.get(word[-1:], b"")
+            stem = word[:-1] if stop else word
+            if stem.isalpha():
+                ids = array("I", [token.id for token in self.model.tokenize(stem.decode())]).tobytes() + stop
+            else:
+                ids = self._whole(word)
+        self[word] = ids
+        return ids
+
+    def _whole(self, text: bytes) -> bytes:
+        return array("I", self.tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
 
 
 @cache
