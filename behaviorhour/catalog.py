@@ -18,7 +18,6 @@ from behaviorhour.sources.tables import (
     read_landing,
     read_raw,
     read_result_table,
-    spread,
     table_path,
 )
 
@@ -35,15 +34,15 @@ class Tables:
 
     def raw(self) -> DataFrame:
         """``behavior_log``: the raw behavior table."""
-        return spread(read_raw(self.spark, self.path("behavior_log")))
+        return read_raw(self.spark, self.path("behavior_log"))
 
     def cells(self) -> DataFrame:
         """``behavior_cells``: a cell export of the store."""
-        return spread(read_cells(self.spark, self.path("behavior_cells")))
+        return read_cells(self.spark, self.path("behavior_cells"))
 
     def landing(self) -> DataFrame:
         """``behavior_landing``: newly landed deliveries."""
-        return spread(read_landing(self.spark, self.path("behavior_landing")))
+        return read_landing(self.spark, self.path("behavior_landing"))
 
     def prior_users(self) -> DataFrame:
         """``uid_hour_prior``: the current per-user hourly table."""

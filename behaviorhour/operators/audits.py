@@ -10,6 +10,7 @@ from behaviorhour.functions.times import UTC, hour_key, hour_labels
 from behaviorhour.operators.prepare import with_computed
 from behaviorhour.schema import CODE_COLUMNS, LANDING_COLUMNS
 from behaviorhour.sources.cells import READER_CELLS, cell_is, decode_value, is_reader_cell
+from behaviorhour.workspace import staged
 
 # Hourly-table laws, by the rule name reported for a violating row.
 RULES = ["total", "negative", "hour", "day", "publish_cap", "duplicate"]
@@ -101,7 +102,7 @@ def _violations(table: DataFrame, id_column: str, entity: str) -> DataFrame:
     day = F.col("day_time")
     real_day = day.rlike(DAY_TEXT) & F.try_to_timestamp(day, F.lit("yyyy-MM-dd")).isNotNull()
     checks = {
-        "total": (t != p + v + c),
+        "total": t.cast("bigint") != p.cast("bigint") + v + c,
         "negative": F.greatest(*[F.col(x).isNull() | (F.col(x) < 0) for x in counts]),
         "hour": F.col("hour_time").isNull() | ~F.col("hour_time").between(0, 23),
         "day": day.isNull() | ~real_day,
@@ -129,8 +130,10 @@ def refresh_diff_preview(prior: DataFrame, new: DataFrame) -> DataFrame:
 
     Only hours present in ``new`` are compared. The join is on the full
     (uid, day_time, hour_time) key, which is unique on each side, so even a
-    hot user spreads over its hours.
+    hot user spreads over its hours. ``new`` is computed once and kept in the
+    checkpoint folder, as both the hours and the rows come from it.
     """
+    new = staged(new, "new-rollup")
     hours = new.select("day_time", "hour_time").distinct()
     before = prior.join(hours, ["day_time", "hour_time"], "left_semi")
     key = ["uid", "day_time", "hour_time"]
@@ -144,3 +147,16 @@ def refresh_diff_preview(prior: DataFrame, new: DataFrame) -> DataFrame:
         differs = differs | ~F.col(f"prior_{n}").eqNullSafe(F.col(f"new_{n}"))
     cols = key + [x for n, _ in pairs for x in (f"prior_{n}", f"new_{n}")]
     return joined.where(differs).select(*cols)
+
+
+def late_publish_changes(closed: DataFrame, full: DataFrame) -> DataFrame:
+    """Each article-hour's closed counts beside its capped publish with late deliveries.
+
+    ``cap_changed`` marks where the two publishes differ, a missing row
+    counting as none.
+    """
+    key = ["aid", "day_time", "hour_time"]
+    final = full.select(*key, F.col("behavior_publish").alias("final_publish"))
+    before, after = (F.coalesce(c, F.lit(0)) for c in ("behavior_publish", "final_publish"))
+    joined = closed.join(final, key, "full_outer").withColumn("cap_changed", before != after)
+    return joined.select(*closed.columns, "final_publish", "cap_changed")

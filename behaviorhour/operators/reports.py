@@ -105,15 +105,16 @@ def first_publish_hour(events: DataFrame, zone: str = UTC) -> DataFrame:
 
 
 def approx_distinct_users_per_article_hour(
-    events: DataFrame, rsd: float = 0.02, zone: str = UTC
+    events: DataFrame, precision: int = 13, zone: str = UTC
 ) -> DataFrame:
-    """Estimated distinct users per article-hour (HyperLogLog++, relative error ``rsd``).
+    """Estimated distinct users per article-hour, from HyperLogLog sketches of ``2**precision`` registers.
 
-    The sketch is mergeable, so a hot article-hour is combined map-side; an
-    estimate is never below 1, since every group has at least one user.
+    The sketch is mergeable, so a hot article-hour is combined map-side; it
+    counts few users exactly. It passes over empty texts, so each id gets a
+    prefix.
     """
     est = events.groupBy("aid", "hour_key").agg(
-        F.approx_count_distinct("uid", rsd).alias("approx_users")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("_"), "uid"), F.lit(precision))).alias("approx_users")
     )
     labels = _labels(est, zone)
     return est.select(

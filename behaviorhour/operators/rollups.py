@@ -2,8 +2,8 @@
 
 Each rollup is one hash aggregation: a partial aggregate combines rows
 before the shuffle, so a hot user or article sends one row per map task,
-not one per event. Sums are taken as BIGINT and cast to INT under ANSI
-mode, so an overflowing count raises instead of wrapping.
+not one per event. Sums are taken as BIGINT; one beyond the INT range raises
+instead of wrapping, whatever the session's ANSI mode.
 """
 
 from __future__ import annotations
@@ -11,17 +11,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from behaviorhour.functions.codes import decoded_flags
 from behaviorhour.functions.times import UTC, hour_labels
 from behaviorhour.schema import COUNT_COLUMNS, STACKED_COLUMNS
 
 
+INT_MAX = 2**31 - 1
+
+
+def _as_int(count):
+    beyond = F.raise_error(F.lit("an hourly count exceeds the INT range"))
+    return F.when(count > INT_MAX, beyond.cast("int")).otherwise(count.cast("int"))
+
+
 def _counts(publish, view, comment) -> list:
-    total = publish + view + comment
     return [
-        total.cast("int").alias("behavior_total"),
-        publish.cast("int").alias("behavior_publish"),
-        view.cast("int").alias("behavior_view"),
-        comment.cast("int").alias("behavior_comment"),
+        _as_int(publish + view + comment).alias("behavior_total"),
+        _as_int(publish).alias("behavior_publish"),
+        _as_int(view).alias("behavior_view"),
+        _as_int(comment).alias("behavior_comment"),
     ]
 
 
@@ -35,6 +43,12 @@ def _labelled(df: DataFrame, id_column: str, zone: str) -> DataFrame:
     )
 
 
+def decoded_sums() -> list:
+    """Sums of the action flags of raw code cells, as publish, view and comment."""
+    flags = decoded_flags()
+    return [F.sum(flags[f"is_{name}"]).alias(name) for name in ("publish", "view", "comment")]
+
+
 def user_hourly_counts(events: DataFrame) -> DataFrame:
     """Per (uid, hour_key): summed publish, view and comment flags as BIGINT."""
     return events.groupBy("uid", "hour_key").agg(

@@ -85,7 +85,7 @@ def parse_export_strictly(lines: DataFrame) -> DataFrame:
         .when(F.greatest(*[c.isNull() for c in counts]), F.lit("bad_count"))
         .when(~real_day, F.lit("bad_day"))
         .when(hour.isNull() | ~hour.between(0, 23), F.lit("bad_hour"))
-        .when(counts[0] != counts[1] + counts[2] + counts[3], F.lit("bad_total"))
+        .when(counts[0].cast("bigint") != counts[1].cast("bigint") + counts[2] + counts[3], F.lit("bad_total"))
     )
     names = USER_RESULT_COLUMNS
     return lines.select(

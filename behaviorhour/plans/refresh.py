@@ -1,15 +1,16 @@
 """Full refreshes of both hourly result tables.
 
-A refresh reads the raw rows once for the malformed-code check (only the
-three code columns) and once for both rollups, which one grouping-sets
-aggregation builds with a single shuffle. The rollups are checkpointed to
-shared storage, so both tables are written from the same staged rows and a
-lost executor never forces a re-scan of the raw table.
+A refresh reads the raw rows once. One grouping-sets aggregation builds both
+rollups with a single shuffle and stages them on shared storage, while the
+same pass counts scanned rows and malformed codes. Both tables are written
+from the staged rows, and only if no code was malformed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from behaviorhour.functions.codes import any_code_malformed
@@ -32,23 +33,41 @@ from behaviorhour.sinks.text import (
 )
 from behaviorhour.sources.cells import cells_to_rows
 from behaviorhour.sources.tables import key_range
-from behaviorhour.workspace import checkpoint_root
+from behaviorhour.workspace import staged
 
 
 class MalformedCodeError(ValueError):
     """A scanned raw row holds a malformed action code cell."""
 
 
-def check_codes(raw: DataFrame) -> None:
-    """Raises when any scanned row, valid or not, has a malformed code cell."""
-    if not raw.where(any_code_malformed()).select("rowkey").isEmpty():
-        raise MalformedCodeError("a scanned row holds a malformed action code; nothing was written")
+@dataclass(frozen=True)
+class StagedRollups:
+    """Both hourly rollups, stacked and staged, and what the scan behind them saw."""
+
+    rows: DataFrame
+    scanned_rows: int
+    valid_rows: int
+
+    def hour_keys(self) -> int:
+        """Distinct hour keys of the scanned rows; all rejected rows share the key 0."""
+        hours = self.rows.select("day_time", "hour_time").distinct().count()
+        return hours + (self.scanned_rows > self.valid_rows)
 
 
-def staged_rollups(raw: DataFrame, zone: str = UTC) -> DataFrame:
-    """Both hourly rollups in the stacked layout, checkpointed to shared storage."""
-    checkpoint_root(raw.sparkSession)
-    return stacked_results(both_hourly_counts(valid_events(raw, zone)), zone).checkpoint()
+def stage_rollups(raw: DataFrame, zone: str = UTC, after: int | None = None, keep_key: bool = False) -> StagedRollups:
+    """Scan the raw rows once and stage both rollups, of hours from ``after`` on if given.
+
+    Raises when any scanned row, valid or not, has a malformed code cell.
+    """
+    scanned, valid = Observation(), Observation()
+    watched = raw.observe(scanned, F.count(F.lit(1)).alias("rows"), F.count_if(any_code_malformed()).alias("bad_codes"))
+    events = valid_events(watched, zone).observe(valid, F.count(F.lit(1)).alias("rows"))
+    if after is not None:
+        events = events.where(F.col("hour_key") >= after)
+    rows = staged(stacked_results(both_hourly_counts(events), zone, keep_key), "rollups")
+    if scanned.get["bad_codes"]:
+        raise MalformedCodeError("a scanned row holds a malformed action code; no result was written")
+    return StagedRollups(rows, scanned.get["rows"], valid.get["rows"])
 
 
 def read_both(spark: SparkSession, users: ResultTable, articles: ResultTable) -> DataFrame:
@@ -64,16 +83,24 @@ def full_refresh(
     A malformed code cell in any scanned row fails the job before either
     table is touched. The per-user table is replaced first.
     """
+    refresh_tables(raw, users, articles, zone)
+    return read_both(raw.sparkSession, users, articles)
+
+
+def refresh_tables(raw: DataFrame, users: ResultTable, articles: ResultTable, zone: str = UTC) -> StagedRollups:
+    """Replace the content of both tables, users first, and report what was scanned.
+
+    A table that does not exist yet is created. No earlier row survives.
+    """
     spark = raw.sparkSession
-    check_codes(raw)
-    staged = staged_rollups(raw, zone)
-    user_rows, article_rows = split_stacked(staged)
+    found = stage_rollups(raw, zone)
+    user_rows, article_rows = split_stacked(found.rows)
     for table in (users, articles):
         if not table.exists(spark):
             table.create(spark)
     users.replace(user_rows)
     articles.replace(article_rows)
-    return read_both(spark, users, articles)
+    return found
 
 
 def full_refresh_from_cells(
@@ -105,9 +132,7 @@ def export_hourly_text(
     back with ``entity``.
     """
     spark = raw.sparkSession
-    check_codes(raw)
-    staged = staged_rollups(raw, zone)
-    user_rows, article_rows = split_stacked(staged)
+    user_rows, article_rows = split_stacked(stage_rollups(raw, zone).rows)
     check_exportable(user_rows, "uid")
     check_exportable(article_rows, "aid")
     write_lines(export_lines(user_rows, "uid"), user_dir)

@@ -8,20 +8,28 @@ directory and fresh catalog table names, so runs never collide.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from behaviorhour.catalog import Tables
 from behaviorhour.functions.times import UTC
-from behaviorhour.operators import audits, reports, rollups
+from behaviorhour.operators import audits, behavior, reports, rollups
 from behaviorhour.operators import prepare as P
-from behaviorhour.plans import hourly, layout, refresh
+from behaviorhour.plans import erasure, hourly, layout, refresh
 from behaviorhour.schema import RAW_COLUMNS
 from behaviorhour.sinks.tables import ResultTable
 from behaviorhour.sources.cells import cells_to_rows
-from behaviorhour.sources.tables import key_range
+from behaviorhour.sources.tables import key_range, read_raw_source
 from behaviorhour.streaming.landing import LandingSinks, run_landing_stream
 from behaviorhour.workspace import fresh_dir, fresh_table_name
 
+logger = logging.getLogger(__name__)
+
+# The account of the crawler, the busiest user.
+CRAWLER = "100001"
+# Seconds from an hour's start until late deliveries no longer count.
+LATE_AFTER = 10800
 # The production run's scan bound: row keys below this stop key.
 PRODUCTION_STOP_KEY = "1772928000000"
 # A one-week key range, start inclusive and stop exclusive.
@@ -331,7 +339,8 @@ def incremental_hour_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prior result tables with the hours touched by the landing recomputed."""
     users, articles = _prior_tables(spark, data_dir, "incremental")
     t = Tables(spark, data_dir)
-    return hourly.incremental_hour_refresh(t.raw(), t.landing(), users, articles)
+    quarantine = fresh_dir(spark, "incremental_quarantine")
+    return hourly.incremental_hour_refresh(t.raw(), t.landing(), users, articles, quarantine)
 
 
 def append_new_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,93 +349,98 @@ def append_new_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly.append_new_hours(Tables(spark, data_dir).raw(), users, articles)
 
 
-def _backfill_store(spark: SparkSession, label: str) -> tuple[hourly.BackfillStore, str]:
-    base = fresh_dir(spark, label)
-    return hourly.BackfillStore(f"{base}/tables"), f"{base}/staged"
+def refresh_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two named result tables replaced from the raw table, which is given by its path."""
+    users, articles = _prior_tables(spark, data_dir, "named_refresh")
+    raw = read_raw_source(spark, Tables(spark, data_dir).path("behavior_log"))
+    figures = refresh.refresh_tables(raw, users, articles)
+    logger.info("scanned %d rows with %d hour keys", figures.scanned_rows, figures.hour_keys())
+    return refresh.read_both(spark, users, articles)
+
+
+def erase_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crawler's account erased from the raw table and both current result tables."""
+    users, articles = _prior_tables(spark, data_dir, "erase_user")
+    return erasure.erase_user(Tables(spark, data_dir).raw(), CRAWLER, fresh_dir(spark, "kept_log"), users, articles)
 
 
 def hour_by_hour_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both result tables rebuilt one committed hour at a time."""
-    store, staging = _backfill_store(spark, "backfill")
-    return hourly.hour_by_hour_backfill(Tables(spark, data_dir).raw(), store, staging)
+    store = hourly.BackfillStore(fresh_dir(spark, "backfill"))
+    return hourly.hour_by_hour_backfill(Tables(spark, data_dir).raw(), store)
 
 
 def restart_backfill_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A backfill stopped twice (after an hour, then inside one) and resumed to the end."""
-    store, staging = _backfill_store(spark, "restart_backfill")
+    """A backfill left after three hours and resumed to the end."""
+    store = hourly.BackfillStore(fresh_dir(spark, "restart_backfill"))
     raw = Tables(spark, data_dir).raw()
-    for stop_after, mid_hour, resume in ((3, False, False), (2, True, True)):
-        try:
-            hourly.hour_by_hour_backfill(
-                raw, store, staging, resume=resume, stop_after=stop_after, stop_mid_hour=mid_hour
-            )
-        except hourly.BackfillStopped:
-            pass
-    return hourly.hour_by_hour_backfill(raw, store, staging, resume=True)
+    for _ in zip(range(3), hourly.backfill_hours(raw, store)):
+        pass
+    return hourly.hour_by_hour_backfill(raw, store, resume=True)
+
+
+# Behavior over time.
+
+
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's visits, which end after 30 idle minutes."""
+    return behavior.user_sessions(Tables(spark, data_dir).raw())
+
+
+def publisher_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per publishing user, what others viewed and commented of the published articles."""
+    return behavior.publisher_audience(_events(spark, data_dir))
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users by first active day, and how many come back on each later day."""
+    return behavior.user_retention(_events(spark, data_dir))
 
 
 # Streams over the landing table.
 
 
-def _landing_sinks(spark: SparkSession, label: str, **kwargs) -> tuple[LandingSinks, str]:
-    base = fresh_dir(spark, label)
-    sinks = LandingSinks(
-        current_path=f"{base}/current",
-        hours_path=f"{base}/hours",
-        hours_table=fresh_table_name(f"{label}_hours"),
-        **kwargs,
-    )
-    return sinks, f"{base}/checkpoint"
+def _streamed(spark: SparkSession, data_dir: str, log: DataFrame | None = None, **kwargs) -> LandingSinks:
+    """Results of the landing stream once it has taken in the whole landing table."""
+    base = fresh_dir(spark, "landing_stream")
+    sinks = LandingSinks(f"{base}/results", **kwargs)
+    sinks.initialize(spark, log)
+    run_landing_stream(spark, data_dir, sinks, f"{base}/checkpoint", file_pattern=LANDING_FILE)
+    return sinks
 
 
 def stream_landing_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row key's current delivery, maintained from the landing stream."""
-    sinks, checkpoint = _landing_sinks(spark, "stream_dedup")
-    sinks.initialize(spark)
-    run_landing_stream(spark, data_dir, sinks, checkpoint, file_pattern=LANDING_FILE)
-    return sinks.current_rows(spark)
+    return _streamed(spark, data_dir).current_rows(spark)
 
 
 def stream_landing_into_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table kept current from the landing stream."""
-    sinks, checkpoint = _landing_sinks(spark, "stream_into_log")
-    t = Tables(spark, data_dir)
-    sinks.initialize(spark, t.raw())
-    run_landing_stream(spark, data_dir, sinks, checkpoint, file_pattern=LANDING_FILE)
-    return sinks.current_rows(spark).select(*RAW_COLUMNS)
+    return _streamed(spark, data_dir, Tables(spark, data_dir).raw()).current_rows(spark).select(*RAW_COLUMNS)
 
 
 def stream_user_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-user hourly table maintained from the landing stream."""
-    users, _ = _tables(spark, "stream_users", by_hour=True)
-    sinks, checkpoint = _landing_sinks(spark, "stream_users", users=users)
-    sinks.initialize(spark)
-    run_landing_stream(spark, data_dir, sinks, checkpoint, file_pattern=LANDING_FILE)
-    return users.read(spark)
+    return _streamed(spark, data_dir, rollups=True).user_hourly(spark)
 
 
 def stream_article_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-article hourly table maintained from the landing stream."""
-    _, articles = _tables(spark, "stream_articles", by_hour=True)
-    sinks, checkpoint = _landing_sinks(spark, "stream_articles", articles=articles)
-    sinks.initialize(spark)
-    run_landing_stream(spark, data_dir, sinks, checkpoint, file_pattern=LANDING_FILE)
-    return articles.read(spark)
+    return _streamed(spark, data_dir, rollups=True).article_hourly(spark)
 
 
 def stream_validate_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct rejected delivery of the landing stream, with its reason."""
-    base = fresh_dir(spark, "stream_quarantine")
-    sinks, checkpoint = _landing_sinks(spark, "stream_quarantine", quarantine_path=f"{base}/quarantine")
-    sinks.initialize(spark)
-    run_landing_stream(spark, data_dir, sinks, checkpoint, file_pattern=LANDING_FILE)
-    return sinks.quarantine(spark)
+    return _streamed(spark, data_dir, deliveries=False, quarantine=True).rejected(spark)
 
 
 def stream_late_cutoff_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-user hourly table from the stream, each hour closed two hours after it ends."""
-    users, _ = _tables(spark, "stream_late_cutoff", by_hour=True)
-    sinks, checkpoint = _landing_sinks(spark, "stream_late_cutoff", users=users, late_after=10800)
-    sinks.initialize(spark)
-    run_landing_stream(spark, data_dir, sinks, checkpoint, file_pattern=LANDING_FILE)
-    return users.read(spark)
+    return _streamed(spark, data_dir, rollups=True, late_after=LATE_AFTER).user_hourly(spark)
+
+
+def stream_article_late_cutoff_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closed per-article hourly table, and where later deliveries change the capped publish."""
+    closed = _streamed(spark, data_dir, rollups=True, late_after=LATE_AFTER).article_hourly(spark)
+    full = _streamed(spark, data_dir, rollups=True).article_hourly(spark)
+    return audits.late_publish_changes(closed, full)

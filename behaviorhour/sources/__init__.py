@@ -8,8 +8,8 @@ from behaviorhour.sources.tables import (
     read_export_lines,
     read_landing,
     read_raw,
+    read_raw_source,
     read_result_table,
-    spread,
     table_path,
 )
 
@@ -21,7 +21,7 @@ __all__ = [
     "read_export_lines",
     "read_landing",
     "read_raw",
+    "read_raw_source",
     "read_result_table",
-    "spread",
     "table_path",
 ]

@@ -36,6 +36,11 @@ def read_raw(spark: SparkSession, path: str, fmt: str = "parquet", **options) ->
     return _read(spark, path, RAW_SCHEMA, fmt, **options)
 
 
+def read_raw_source(spark: SparkSession, source: str) -> DataFrame:
+    """The raw behavior table given by catalog name or, with a slash in it, by path."""
+    return read_raw(spark, source) if "/" in source else spark.table(source).select(*RAW_SCHEMA.fieldNames())
+
+
 def key_range(raw: DataFrame, start: str | None = None, stop: str | None = None) -> DataFrame:
     """Rows whose row key is in ``[start, stop)``; either bound may be omitted.
 
@@ -75,19 +80,3 @@ def read_export_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> D
         return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
     return _read(spark, path, EXPORT_LINE_SCHEMA, fmt)
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robins a scan that yields fewer tasks than the session has cores.
-
-    Decoding is CPU-bound and Parquet splits only at row-group boundaries, so
-    a large single-row-group file would otherwise be decoded by one task. A
-    scan of many files already has enough tasks and is returned as it is.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        tasks = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) cannot tell;
-        # the scan is then left as it is.
-        return df
-    return df.repartition(cores) if tasks < cores else df

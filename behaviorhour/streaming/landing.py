@@ -1,40 +1,41 @@
 """Maintaining current rows and hourly rollups from the landing stream.
 
-The landing folder is read with ``readStream`` and each micro-batch is
-applied by ``foreachBatch`` to tables that are partitioned so a batch only
-rewrites what it touches:
-
-* the current-row table holds one row per row key (its current delivery),
-  partitioned by a hash bucket of the row key;
-* the hour table holds the same rows partitioned by their hour, so the
-  rollups of a touched hour are recomputed from that hour alone;
-* the per-user and per-article result tables are hour-partitioned
-  :class:`ResultTable` objects.
-
-Every step of a batch is a pure function of the batch and of table content
-that the same step rewrites idempotently, in the order hour table, result
-tables, current-row table. A batch replayed after a failure (the stream's
-checkpoint records only completed batches) therefore gives the same tables,
-and a restart from the checkpoint neither loses nor double-counts a delivery.
+The landing folder is read with ``readStream``; ``foreachBatch`` adds what
+each micro-batch brings, in a folder of its own:
+
+* ``deliveries`` holds the batch's latest delivery of each row key; a row
+  key's current delivery is the latest over all batches;
+* ``changes`` holds by how much the batch moves each user's and article's
+  hourly counts; the rollups are the sums over all batches;
+* ``quarantine`` holds rejected deliveries that no earlier batch had.
+
+Nothing that an earlier batch wrote is ever rewritten. What a batch writes
+depends on the batch and on earlier batches alone, so a batch that is stopped
+anywhere and repeated replaces its own folders with the same content, and a
+restart from the checkpoint neither loses nor double-counts a delivery.
+``compacted`` merges all batches into a new folder from time to time.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from behaviorhour.functions.codes import any_code_malformed
-from behaviorhour.functions.times import UTC, hour_key, hour_labels
+from behaviorhour.functions.times import UTC, hour_key
 from behaviorhour.operators.landing import current_deliveries, rejected_deliveries
 from behaviorhour.operators.prepare import valid_events
 from behaviorhour.operators.rollups import both_hourly_counts, split_stacked, stacked_results
-from behaviorhour.schema import LANDING_COLUMNS, LANDING_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
-from behaviorhour.sinks.tables import ResultTable, dynamic_overwrite
+from behaviorhour.schema import LANDING_COLUMNS, LANDING_SCHEMA, RAW_COLUMNS
+from behaviorhour.workspace import staged
 
 CURRENT_COLUMNS = RAW_COLUMNS + ["arrived_at"]
+CHANGE_COUNTS = ["raw_publish", "view", "comment", "rows"]
+#: The batch number of rows that were there before the stream.
+BASE = -1
 
 
 def landing_stream(
@@ -60,172 +61,114 @@ def landing_stream(
 class LandingSinks:
     """Where a landing stream keeps its results, and which ones it maintains.
 
-    ``current_path`` holds each row key's current delivery, ``hours_path``
-    the same rows by hour, registered as the catalog table ``hours_table``
-    so that an hour left without rows can be dropped. ``users`` and ``articles`` are maintained when
-    given, ``quarantine_path`` receives rejected deliveries. ``late_after``
-    drops deliveries that arrive that many seconds or more after their hour
+    All lie under ``folder``. ``deliveries``, ``rollups`` and ``quarantine``
+    select what is maintained; rollups need the deliveries. ``late_after``
+    ignores deliveries that arrive that many seconds or more after their hour
     starts, so that hour is final from then on.
     """
 
-    current_path: str
-    hours_path: str
-    hours_table: str
-    users: ResultTable | None = None
-    articles: ResultTable | None = None
-    quarantine_path: str | None = None
-    buckets: int = 16
+    folder: str
+    deliveries: bool = True
+    rollups: bool = False
+    quarantine: bool = False
     late_after: int | None = None
     zone: str = UTC
-    fail_in_batch: set = field(default_factory=set)
-
-    def current_schema(self) -> StructType:
-        return StructType(
-            LANDING_SCHEMA.fields[: len(RAW_COLUMNS) + 1]
-            + [StructField("bucket", IntegerType(), False)]
-        )
-
-    def hours_schema(self) -> StructType:
-        return StructType(
-            LANDING_SCHEMA.fields[: len(RAW_COLUMNS) + 1]
-            + [StructField("hour_key", LongType(), False)]
-        )
-
-    def bucket(self):
-        return F.pmod(F.xxhash64("rowkey"), F.lit(self.buckets)).cast("int")
 
     def initialize(self, spark: SparkSession, log: DataFrame | None = None) -> None:
-        """Creates empty sinks, or sinks that start from the rows of a raw table."""
-        spark.sql(f"DROP TABLE IF EXISTS {self.hours_table}")
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in self.hours_schema().fields)
-        spark.sql(
-            f"CREATE TABLE {self.hours_table} ({columns}) USING parquet "
-            f"PARTITIONED BY (hour_key) LOCATION '{self.hours_path}'"
-        )
-        start = spark.createDataFrame([], RAW_SCHEMA) if log is None else log
-        rows = start.select(*RAW_COLUMNS, F.lit(None).cast("timestamp").alias("arrived_at"))
-        self._write_current(rows.withColumn("bucket", self.bucket()), overwrite_all=True)
-        self._write_hours(rows.withColumn("hour_key", hour_key("behavior_time", self.zone)), overwrite_all=True)
-        for table in (self.users, self.articles):
-            if table is not None:
-                table.create(spark)
-        if self.users is not None or self.articles is not None:
-            self._refresh_rollups(spark, self.read_hours(spark).select("hour_key").distinct())
-        if self.quarantine_path:
-            empty = spark.createDataFrame([], LANDING_SCHEMA).withColumn("reject_reason", F.lit(None).cast("string"))
-            empty.withColumn("epoch", F.lit(0).cast("long")).write.mode("overwrite").partitionBy("epoch").parquet(
-                self.quarantine_path
-            )
-
-    # Storage of the two row tables.
-
-    def _write_current(self, rows: DataFrame, overwrite_all: bool = False) -> None:
-        mode = "static" if overwrite_all else "dynamic"
-        rows.select(*CURRENT_COLUMNS, "bucket").write.mode("overwrite").option(
-            "partitionOverwriteMode", mode
-        ).partitionBy("bucket").parquet(self.current_path)
-
-    def _write_hours(self, rows: DataFrame, overwrite_all: bool = False) -> None:
-        out = rows.select(*CURRENT_COLUMNS, "hour_key").hint("rebalance", "hour_key").write
-        if overwrite_all:
-            out.insertInto(self.hours_table, overwrite=True)
-            return
-        with dynamic_overwrite(rows.sparkSession):
-            out.insertInto(self.hours_table, overwrite=True)
-
-    def read_current(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self.current_schema()).parquet(self.current_path)
-
-    def read_hours(self, spark: SparkSession) -> DataFrame:
-        return spark.table(self.hours_table)
-
-    # One micro-batch.
-
-    def apply_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        """Applies one micro-batch of deliveries to every sink, idempotently."""
+        """Start with empty results, or with the rows of a raw table."""
+        start = spark.createDataFrame([], LANDING_SCHEMA) if log is None else log.withColumn("arrived_at", F.lit(None).cast("timestamp"))
+        none = spark.createDataFrame([], LANDING_SCHEMA)
+        self._write(start.select(*CURRENT_COLUMNS), "deliveries", BASE)
+        self._write(self._counts(start if self.rollups else none), "changes", BASE)
+        self._write(rejected_deliveries(none, self.zone), "quarantine", BASE)
+
+    def _write(self, rows: DataFrame, part: str, batch: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.folder}/{part}/batch={batch}")
+
+    def _read(self, spark: SparkSession, part: str, before: int | None = None) -> DataFrame:
+        """What all batches wrote, or all before one."""
+        schema = StructType(spark.read.parquet(f"{self.folder}/{part}/batch={BASE}").schema.fields).add("batch", "long")
+        rows = spark.read.schema(schema).parquet(f"{self.folder}/{part}")
+        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
+
+    def _counts(self, rows: DataFrame) -> DataFrame:
+        """Hourly counts of users and articles, publishes without a cap."""
+        counts = both_hourly_counts(valid_events(rows.select(*RAW_COLUMNS), self.zone))
+        return counts.select("entity", "entity_id", "hour_key", *CHANGE_COUNTS)
+
+    def apply_batch(self, batch: DataFrame, number: int) -> None:
+        """Add what one micro-batch of deliveries brings to every result."""
         spark = batch.sparkSession
-        deliveries = batch.select(*LANDING_COLUMNS).persist()
-        try:
-            self._apply(spark, deliveries, epoch_id)
-        finally:
-            deliveries.unpersist()
-
-    def _apply(self, spark: SparkSession, deliveries: DataFrame, epoch_id: int) -> None:
-        if self.quarantine_path:
-            rejected = rejected_deliveries(deliveries, self.zone).withColumn("epoch", F.lit(epoch_id).cast("long"))
-            rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                "epoch"
-            ).parquet(self.quarantine_path)
-        counting = deliveries.where(~any_code_malformed())
-        if self.late_after is not None:
-            deadline = F.timestamp_seconds(hour_key("behavior_time", self.zone) + F.lit(self.late_after))
-            counting = counting.where(F.col("arrived_at") < deadline)
-        batch_best = current_deliveries(counting).withColumn("bucket", self.bucket())
-        batch_best = batch_best.checkpoint()
-        if batch_best.isEmpty():
-            return
-        buckets = [r["bucket"] for r in batch_best.select("bucket").distinct().collect()]
-        existing = self.read_current(spark).where(F.col("bucket").isin(buckets))
-        previous = existing.join(batch_best.select("rowkey"), "rowkey", "left_semi")
-        merged = current_deliveries(
-            existing.select(*CURRENT_COLUMNS).unionByName(batch_best.select(*CURRENT_COLUMNS))
-        ).withColumn("bucket", self.bucket())
-        merged = merged.checkpoint()
-        changed = merged.join(batch_best.select("rowkey"), "rowkey", "left_semi").withColumn(
-            "hour_key", hour_key("behavior_time", self.zone)
-        )
-        touched = (
-            previous.select(hour_key("behavior_time", self.zone).alias("hour_key"))
-            .unionByName(changed.select("hour_key"))
-            .distinct()
-            .checkpoint()
-        )
-        if epoch_id in self.fail_in_batch:
-            self.fail_in_batch.discard(epoch_id)
-            raise RuntimeError(f"interrupted inside batch {epoch_id}")
-        hour_rows = self.read_hours(spark).join(touched, "hour_key", "left_semi")
-        kept = hour_rows.join(batch_best.select("rowkey"), "rowkey", "left_anti")
-        new_hours = kept.select(*CURRENT_COLUMNS, "hour_key").unionByName(
-            changed.select(*CURRENT_COLUMNS, "hour_key")
-        ).checkpoint()
-        self._write_hours(new_hours)
-        emptied = touched.join(new_hours.select("hour_key").distinct(), "hour_key", "left_anti").collect()
-        if emptied:
-            self._drop_hours(spark, [r["hour_key"] for r in emptied])
-        self._refresh_rollups(spark, touched)
-        self._write_current(merged)
-
-    def _drop_hours(self, spark: SparkSession, keys: list) -> None:
-        for start in range(0, len(keys), 200):
-            specs = ", ".join(f"PARTITION (hour_key = {int(k)})" for k in keys[start : start + 200])
-            spark.sql(f"ALTER TABLE {self.hours_table} DROP IF EXISTS {specs}")
-
-    def _refresh_rollups(self, spark: SparkSession, touched: DataFrame) -> None:
-        if self.users is None and self.articles is None:
+        landed = batch.select(*LANDING_COLUMNS)
+        if self.quarantine:
+            self._write(self._newly_rejected(spark, landed, number), "quarantine", number)
+        if not self.deliveries:
             return
-        rows = self.read_hours(spark).join(touched, "hour_key", "left_semi").select(*RAW_COLUMNS)
-        counts = both_hourly_counts(valid_events(rows, self.zone))
-        staged = stacked_results(counts, self.zone).checkpoint()
-        user_rows, article_rows = split_stacked(staged)
-        labels = hour_labels("hour_key", self.zone)
-        touched_hours = touched.where(F.col("hour_key") != 0).select(
-            labels["day_time"].alias("day_time"), labels["hour_time"].alias("hour_time")
-        )
-        if self.users is not None:
-            self.users.replace_touched_hours(spark, user_rows, touched_hours)
-        if self.articles is not None:
-            self.articles.replace_touched_hours(spark, article_rows, touched_hours)
+        counting = landed.where(~any_code_malformed())
+        if self.late_after is not None:
+            closed = F.timestamp_seconds(hour_key("behavior_time", self.zone) + F.lit(self.late_after))
+            counting = counting.where(F.col("arrived_at") < closed)
+        self._write(current_deliveries(counting).select(*CURRENT_COLUMNS), "deliveries", number)
+        if self.rollups:
+            self._write(self._changes(spark, number), "changes", number)
+
+    def _newly_rejected(self, spark: SparkSession, landed: DataFrame, number: int) -> DataFrame:
+        same = F.struct(*LANDING_COLUMNS)
+        mark = F.xxhash64(*LANDING_COLUMNS)
+        known = self._read(spark, "quarantine", number).select(mark.alias("known_mark"), same.alias("known"))
+        rejected = rejected_deliveries(landed, self.zone)
+        return rejected.join(known, (mark == F.col("known_mark")) & same.eqNullSafe(F.col("known")), "left_anti")
+
+    def _changes(self, spark: SparkSession, number: int) -> DataFrame:
+        """Counts of the batch's row keys with the batch, less those without it."""
+        schema = spark.read.parquet(f"{self.folder}/deliveries/batch={BASE}").schema
+        new = spark.read.schema(schema).parquet(f"{self.folder}/deliveries/batch={number}")
+        earlier = self._read(spark, "deliveries", number).join(new.select("rowkey"), "rowkey", "left_semi")
+        before = staged(current_deliveries(earlier), "replaced-deliveries")
+        less = self._counts(before).select("entity", "entity_id", "hour_key", *[(-F.col(c)).alias(c) for c in CHANGE_COUNTS])
+        more = self._counts(current_deliveries(before.unionByName(new)))
+        moved = less.unionByName(more).groupBy("entity", "entity_id", "hour_key").agg(*[F.sum(c).alias(c) for c in CHANGE_COUNTS])
+        return moved.where(" OR ".join(f"{c} <> 0" for c in CHANGE_COUNTS))
+
+    def compacted(self, spark: SparkSession, folder: str) -> LandingSinks:
+        """The same results merged into a new folder, for a later run of the stream to go on with.
+
+        Call it between runs. This folder stays as it is, so a compaction that
+        fails can be tried again.
+        """
+        merged = LandingSinks(folder, self.deliveries, self.rollups, self.quarantine, self.late_after, self.zone)
+        merged._write(self.current_rows(spark), "deliveries", BASE)
+        merged._write(self._summed(spark), "changes", BASE)
+        merged._write(self._read(spark, "quarantine"), "quarantine", BASE)
+        return merged
 
     # Results.
 
     def current_rows(self, spark: SparkSession) -> DataFrame:
         """Each row key's current delivery: the raw columns and ``arrived_at``."""
-        return self.read_current(spark).select(*CURRENT_COLUMNS)
+        return current_deliveries(self._read(spark, "deliveries")).select(*CURRENT_COLUMNS)
+
+    def _summed(self, spark: SparkSession) -> DataFrame:
+        sums = self._read(spark, "changes").groupBy("entity", "entity_id", "hour_key").agg(
+            *[F.sum(c).alias(c) for c in CHANGE_COUNTS]
+        )
+        return sums.where("rows > 0")
+
+    def _rollup(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+        capped = F.when(F.col("entity") == "article", F.least("raw_publish", F.lit(1))).otherwise(F.col("raw_publish"))
+        return split_stacked(stacked_results(self._summed(spark).withColumn("publish", capped), self.zone))
+
+    def user_hourly(self, spark: SparkSession) -> DataFrame:
+        """The per-user hourly table over the current rows."""
+        return self._rollup(spark)[0]
+
+    def article_hourly(self, spark: SparkSession) -> DataFrame:
+        """The per-article hourly table over the current rows, publishes capped at one."""
+        return self._rollup(spark)[1]
 
-    def quarantine(self, spark: SparkSession) -> DataFrame:
+    def rejected(self, spark: SparkSession) -> DataFrame:
         """Every distinct rejected delivery with its reason."""
-        q = spark.read.parquet(self.quarantine_path)
-        return q.select(*LANDING_COLUMNS, "reject_reason").distinct()
+        return self._read(spark, "quarantine").select(*LANDING_COLUMNS, "reject_reason")
 
 
 def run_landing_stream(

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -40,3 +40,10 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 def fresh_table_name(label: str) -> str:
     """A new catalog table name, unique within the session."""
     return f"{label}_{uuid.uuid4().hex[:12]}"
+
+
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new shared folder and read it back, so later steps never recompute it."""
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
