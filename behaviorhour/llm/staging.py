@@ -1,21 +1,12 @@
-"""Intermediate tables in the session's shared checkpoint folder."""
+"""Helpers for intermediate tables and columns."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from behaviorhour.workspace import fresh_dir
+from behaviorhour.workspace import staged
 
-
-def staged(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to a new shared folder and read it back.
-
-    Later steps then start from files that every executor can reach, so a
-    lost executor costs no recomputation of what came before.
-    """
-    path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["staged", "unused_name"]
 
 
 def unused_name(df: DataFrame, name: str) -> str:
