@@ -61,6 +61,10 @@ class Pieces:
         steps = np.array([state * self.width + letter for state, letter in states], np.int64)
         order = np.argsort(steps)
         self.steps, self.targets = steps[order], np.array(list(states.values()), np.int64)[order]
+        #: The state behind each first letter; 0 if no piece starts with it.
+        self.starts = np.zeros(self.width, np.int64)
+        begun = self.steps < self.width
+        self.starts[self.steps[begun]] = self.targets[begun]
         self.piece, self.chance = np.array(self.piece), np.array(self.chance)
 
     def spelling(self, character: str) -> np.ndarray:
@@ -125,12 +129,16 @@ def lattices(distinct: list[str], known: Pieces) -> Lattices:
     left = np.repeat(ends, sizes) - np.arange(len(points))
     letters = known.letters[points].astype(np.int64)
     found = []
-    nodes, state, depth = np.arange(len(points)), np.zeros(len(points), np.int64), 0
+    nodes, depth = np.arange(len(points)), 0
     while len(nodes):
-        step = state * known.width + letters[nodes + depth]
-        at = np.minimum(np.searchsorted(known.steps, step), len(known.steps) - 1)
-        there = known.steps[at] == step
-        nodes, state, depth = nodes[there], known.targets[at[there]], depth + 1
+        if depth:
+            step = state * known.width + letters[nodes + depth]
+            at = np.minimum(np.searchsorted(known.steps, step), len(known.steps) - 1)
+            state = np.where(known.steps[at] == step, known.targets[at], 0)
+        else:
+            state = known.starts[letters]
+        there = state > 0
+        nodes, state, depth = nodes[there], state[there], depth + 1
         whole = known.piece[state] >= 0
         if depth == 1:
             alone = np.ones(len(points), bool)

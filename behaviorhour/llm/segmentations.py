@@ -70,7 +70,7 @@ class _Search:
     def __init__(self, grid: Lattices, seed: int, nodes: np.ndarray, ends: np.ndarray):
         self.grid, self.random = grid, np.random.default_rng(seed)
         self.nodes, self.ends = nodes, ends
-        self.top = -float(np.log(self.random.exponential()))
+        self.top = -float(np.log(self.random.standard_exponential()))
         self.paths: list[np.ndarray] = []
         self.marks: list[np.ndarray] = []
         self.logs: list[float] = []
@@ -83,16 +83,17 @@ class _Search:
         ``marks`` has the number of steps up to the end of each unit.
         """
         shares = self.grid.share[path]
-        before = np.cumsum(np.log(shares))
+        logs = np.log(shares)
+        before = np.cumsum(logs)
         others = 1 - shares[since:]
         if settled:
             both = [*settled, int(path[since])]
             self.settled[len(self.paths), since] = both
-            others[0] = 1 - self.grid.share[both].sum()
-        centres = np.full(len(others), -np.inf)
-        open_ = np.flatnonzero(others > 1e-12)
-        centres[open_] = (before - np.log(shares))[since:][open_] + np.log(others[open_])
-        sums = centres - np.log(np.exp(centres - self.top) + self.random.exponential(size=len(centres)))
+            # Nothing is left once all edges of the node are settled.
+            others[0] = 1 - self.grid.share[both].sum() if len(both) < len(self._edges(both[0])) else 0
+        with np.errstate(divide="ignore"):
+            centres = before[since:] - logs[since:] + np.log(np.maximum(others, 0))
+            sums = centres - np.log(np.exp(centres - self.top) + self.random.standard_exponential(len(centres)))
         self.paths.append(path)
         self.marks.append(marks)
         self.logs.append(float(before[-1]))
@@ -114,10 +115,14 @@ class _Search:
         sums[step - since] = -np.inf
         edge = int(self.paths[parent][step])
         settled = self.settled.get((parent, step), [edge])
-        node = int(np.searchsorted(self.grid.first, edge, side="right")) - 1
-        edges = np.setdiff1d(np.arange(self.grid.first[node], self.grid.first[node + 1]), settled)
+        edges = [other for other in self._edges(edge) if other not in settled]
         shares = np.cumsum(self.grid.share[edges])
-        return int(edges[min(np.searchsorted(shares, self.random.random() * shares[-1]), len(edges) - 1)]), settled
+        return edges[min(int(np.searchsorted(shares, self.random.random() * shares[-1])), len(edges) - 1)], settled
+
+    def _edges(self, edge: int) -> range:
+        """All edges that leave the same node."""
+        node = int(np.searchsorted(self.grid.first, edge, side="right")) - 1
+        return range(int(self.grid.first[node]), int(self.grid.first[node + 1]))
 
 
 def sample(texts: list[str], seeds: np.ndarray, samples: int, known: Pieces) -> list[list[tuple[np.ndarray, float, float]]]:
