@@ -295,6 +295,30 @@ WITH t AS (
 SELECT * FROM r WHERE rule IS NOT NULL
 """
 
+USER_SESSIONS_SQL = _q(
+    """, gaps AS (SELECT *, CASE WHEN event_seconds - lag(event_seconds) OVER w <= 1800 THEN 0 ELSE 1 END AS starts
+    FROM valid WINDOW w AS (PARTITION BY uid ORDER BY event_seconds, rowkey)
+), numbered AS (SELECT *, sum(starts) OVER (PARTITION BY uid ORDER BY event_seconds, rowkey) AS session FROM gaps)
+SELECT uid, make_timestamp(min(event_seconds) * 1000000) AS session_start, make_timestamp(max(event_seconds) * 1000000) AS session_end,
+  count(*) AS valid_rows, count(DISTINCT aid) AS articles, sum(is_publish)::BIGINT AS behavior_publish,
+  sum(is_view)::BIGINT AS behavior_view, sum(is_comment)::BIGINT AS behavior_comment
+FROM numbered GROUP BY uid, session"""
+)
+PUBLISHER_AUDIENCE_SQL = _q(
+    """, published AS (SELECT DISTINCT uid, aid FROM valid WHERE is_publish = 1)
+SELECT p.uid, count(DISTINCT p.aid) AS articles, coalesce(sum(v.is_view), 0)::BIGINT AS views,
+  coalesce(sum(v.is_comment), 0)::BIGINT AS comments
+FROM published p LEFT JOIN valid v ON v.aid = p.aid AND v.uid <> p.uid GROUP BY p.uid"""
+)
+USER_RETENTION_SQL = _q(
+    """, days AS (SELECT DISTINCT uid, day_time::DATE AS day FROM labelled
+), firsts AS (SELECT uid, min(day) AS first_day FROM days GROUP BY uid
+), sizes AS (SELECT first_day, count(*) AS cohort_users FROM firsts GROUP BY first_day)
+SELECT strftime(first_day, '%Y-%m-%d') AS first_day, date_diff('day', first_day, day)::INTEGER AS days_later,
+  count(*) AS active_users, any_value(cohort_users) AS cohort_users, count(*) / any_value(cohort_users) AS share
+FROM days JOIN firsts USING (uid) JOIN sizes USING (first_day) GROUP BY first_day, day"""
+)
+
 # Query name -> statement, for every job whose result these statements state.
 EXPECTED_SQL = {
     "scan_behavior_table": SCAN_BEHAVIOR_TABLE_SQL,
@@ -343,4 +367,8 @@ EXPECTED_SQL = {
     "load_text_into_table": LOAD_TEXT_INTO_TABLE_SQL,
     "find_malformed_codes": FIND_MALFORMED_CODES_SQL,
     "check_result_tables": CHECK_RESULT_TABLES_SQL,
+    "refresh_named_tables": FULL_REFRESH_SQL,
+    "user_sessions": USER_SESSIONS_SQL,
+    "publisher_audience": PUBLISHER_AUDIENCE_SQL,
+    "user_retention": USER_RETENTION_SQL,
 }

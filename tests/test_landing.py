@@ -1,18 +1,22 @@
 """Landing merges and streams, checked against a plain batch computation."""
 
 import datetime
+import glob
 import os
+import shutil
 import tempfile
+from dataclasses import dataclass
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from behaviorhour.catalog import Tables
 from behaviorhour.operators import landing as L
 from behaviorhour.operators import prepare as P
 from behaviorhour.operators import rollups
+from behaviorhour.operators.audits import late_publish_changes
 from behaviorhour.plans import hourly
-from behaviorhour.schema import RAW_COLUMNS
+from behaviorhour.schema import RAW_COLUMNS, RAW_SCHEMA, result_schema
 from behaviorhour.sinks.tables import ResultTable
 from behaviorhour.streaming.landing import LandingSinks, run_landing_stream
 from behaviorhour.workspace import fresh_dir, fresh_table_name
@@ -58,80 +62,154 @@ def test_strict_merge_raises_on_conflicting_latest(spark):
     assert got == {"r1", "r4", "r5"}
 
 
-def _stream_case(spark, deliveries, files, **kwargs):
-    """Writes deliveries as several landing files and streams them one file per batch."""
+STREAMED = [d for d in DELIVERIES if d[0] != "r3"]
+PATTERN = "part-*.parquet"
+
+
+def _land(deliveries, path):
+    """Writes deliveries as one Parquet file."""
+    folder = tempfile.mkdtemp(prefix="delivery-") + "/files"
+    deliveries.coalesce(1).write.parquet(folder)
+    os.replace(glob.glob(f"{folder}/part-*.parquet")[0], path)
+
+
+def _stream_case(spark, deliveries, batches, sinks_class=LandingSinks, **kwargs):
+    """Writes deliveries as several landing files, to be streamed one file per batch."""
     folder = tempfile.mkdtemp(prefix="landing-")
     df = landing_frame(spark, deliveries)
-    for i, part in enumerate(files):
-        df.where(F.col("batch_id").isin(part)).coalesce(1).write.mode("overwrite").parquet(f"{folder}/f{i}")
-        os.replace(next(p for p in (os.path.join(f"{folder}/f{i}", x) for x in os.listdir(f"{folder}/f{i}")) if p.endswith(".parquet")),
-                   f"{folder}/part-{i:03d}.parquet")
-    base = fresh_dir(spark, "stream-test")
-    users = ResultTable(fresh_table_name("t_users"), f"{base}/users", "uid", partitioned=True)
-    articles = ResultTable(fresh_table_name("t_articles"), f"{base}/articles", "aid", partitioned=True)
-    sinks = LandingSinks(f"{base}/current", f"{base}/hours", fresh_table_name("t_hours"),
-                         users=users, articles=articles, quarantine_path=f"{base}/q", **kwargs)
+    for i, part in enumerate(batches):
+        _land(df.where(F.col("batch_id").isin(part)), f"{folder}/part-{i:03d}.parquet")
+    sinks = sinks_class(tempfile.mkdtemp(prefix="results-"), rollups=True, quarantine=True, **kwargs)
     sinks.initialize(spark)
-    return folder, sinks, f"{base}/checkpoint", df
+    return folder, sinks, tempfile.mkdtemp(prefix="checkpoint-"), df
 
 
-def test_stream_equals_batch_over_current_rows(spark):
-    folder, sinks, checkpoint, df = _stream_case(spark, [d for d in DELIVERIES if d[0] != "r3"], [[4], [6], [17]])
-    run_landing_stream(spark, folder, sinks, checkpoint, files_per_batch=1, file_pattern="part-*.parquet")
-    current = L.current_deliveries(L.counting_deliveries(df))
-    assert bag(sinks.current_rows(spark)) == bag(current)
+def _check_rollups(spark, sinks, counting):
+    current = L.current_deliveries(counting)
     events = P.valid_events(current.select(*RAW_COLUMNS))
-    assert bag(sinks.users.read(spark)) == bag(rollups.user_hourly(events))
-    assert bag(sinks.articles.read(spark)) == bag(rollups.article_hourly(events))
+    assert bag(sinks.current_rows(spark)) == bag(current)
+    assert bag(sinks.user_hourly(spark)) == bag(rollups.user_hourly(events))
+    assert bag(sinks.article_hourly(spark)) == bag(rollups.article_hourly(events))
+
+
+def test_stream_equals_batch_over_current_rows(spark):
+    folder, sinks, checkpoint, df = _stream_case(spark, STREAMED, [[4], [6], [17]])
+    run_landing_stream(spark, folder, sinks, checkpoint, files_per_batch=1, file_pattern=PATTERN)
+    _check_rollups(spark, sinks, L.counting_deliveries(df))
+    # r1 turned from a view into a publish, r4 moved from hour 0 to hour 2.
+    assert bag(sinks.user_hourly(spark)) == bag([("u1", 1, 1, 0, 0, "2026-03-01", 0), ("u1", 1, 0, 1, 0, "2026-03-01", 2)])
     # r2 carries a malformed code and r5 has no user.
-    reasons = {(r["rowkey"], r["reject_reason"]) for r in sinks.quarantine(spark).collect()}
+    reasons = {(r["rowkey"], r["reject_reason"]) for r in sinks.rejected(spark).collect()}
     assert reasons == {("r2", "bad_code"), ("r5", "missing_uid")}
 
 
-def test_restart_after_failure_inside_a_batch(spark):
-    folder, sinks, checkpoint, df = _stream_case(spark, [d for d in DELIVERIES if d[0] != "r3"], [[4], [6], [17]])
-    sinks.fail_in_batch = {1}
-    with pytest.raises(Exception):
-        run_landing_stream(spark, folder, sinks, checkpoint, files_per_batch=1, file_pattern="part-*.parquet")
-    run_landing_stream(spark, folder, sinks, checkpoint, files_per_batch=1, file_pattern="part-*.parquet")
-    current = L.current_deliveries(L.counting_deliveries(df))
-    events = P.valid_events(current.select(*RAW_COLUMNS))
-    assert bag(sinks.users.read(spark)) == bag(rollups.user_hourly(events))
-
-
-def test_incremental_refresh_replaces_only_touched_hours(spark, small_dir):
-    t = Tables(spark, small_dir)
-    base = fresh_dir(spark, "incr-test")
-    users = ResultTable(fresh_table_name("i_users"), f"{base}/u", "uid", partitioned=True)
-    articles = ResultTable(fresh_table_name("i_articles"), f"{base}/a", "aid", partitioned=True)
-    users.create(spark)
-    users.replace(t.prior_users())
-    articles.create(spark)
-    articles.replace(t.prior_articles())
-    out = hourly.incremental_hour_refresh(t.raw(), t.landing(), users, articles)
-    merged, _, chosen = hourly.merge_landing(t.raw(), t.landing())
-    touched = hourly.touched_hours(t.raw(), chosen)
-    labels = P.hour_labels("hour_key")
-    hours = touched.select(labels["day_time"].alias("day_time"), labels["hour_time"].alias("hour_time"))
-    new_users = rollups.user_hourly(P.valid_events(merged)).join(hours, ["day_time", "hour_time"], "left_semi")
-    kept = t.prior_users().join(hours, ["day_time", "hour_time"], "left_anti")
-    expected = kept.unionByName(new_users)
-    got = out.where(F.col("entity") == "user").drop("entity").withColumnRenamed("entity_id", "uid")
-    assert bag(got) == bag(expected.select(*got.columns))
+def test_redelivered_rejects_are_stored_once(spark):
+    again = [("r2", "u2", None, " 1", None, "a1", "2026-03-01 00:20:00", at(5), 4)]
+    folder, sinks, checkpoint, _ = _stream_case(spark, STREAMED + again, [[4], [6], [4]])
+    run_landing_stream(spark, folder, sinks, checkpoint, files_per_batch=1, file_pattern=PATTERN)
+    assert sinks.rejected(spark).where("rowkey = 'r2'").count() == 1
+
+
+def test_batches_leave_earlier_ones_alone_and_compact(spark):
+    folder, sinks, checkpoint, df = _stream_case(spark, STREAMED, [[4], [6]])
+    run_landing_stream(spark, folder, sinks, checkpoint, files_per_batch=1, file_pattern=PATTERN)
+
+    def written():
+        return {f: os.path.getmtime(f) for f in glob.glob(f"{sinks.folder}/*/batch=*/*")}
+
+    before = written()
+    _land(df.where("batch_id = 17"), f"{folder}/part-002.parquet")
+    merged = sinks.compacted(spark, tempfile.mkdtemp(prefix="compacted-"))
+    for results in (sinks, merged):
+        run_landing_stream(spark, folder, results, tempfile.mkdtemp() if results is merged else checkpoint,
+                           files_per_batch=1, file_pattern=PATTERN)
+        _check_rollups(spark, results, L.counting_deliveries(df))
+    assert before.items() <= written().items()
+
+
+@dataclass
+class StoppingSinks(LandingSinks):
+    """Fails once right after ``stop``, a (part, batch), is written; ``lose`` also removes what was written."""
+
+    stop: tuple | None = None
+    lose: bool = False
+
+    def _write(self, rows, part, batch):
+        super()._write(rows, part, batch)
+        if (part, batch) == self.stop:
+            self.stop = None
+            if self.lose:
+                shutil.rmtree(f"{self.folder}/{part}/batch={batch}")
+            raise RuntimeError("stopped")
+
+
+@pytest.mark.parametrize("part", ["quarantine", "deliveries", "changes"])
+@pytest.mark.parametrize("lose", [False, True])
+def test_restart_after_a_stop_inside_a_batch(spark, part, lose):
+    folder, sinks, checkpoint, df = _stream_case(spark, STREAMED, [[4], [6], [17]], StoppingSinks, stop=(part, 1), lose=lose)
+    with pytest.raises(StreamingQueryException):
+        run_landing_stream(spark, folder, sinks, checkpoint, files_per_batch=1, file_pattern=PATTERN)
+    run_landing_stream(spark, folder, sinks, checkpoint, files_per_batch=1, file_pattern=PATTERN)
+    _check_rollups(spark, sinks, L.counting_deliveries(df))
+    assert sinks.rejected(spark).count() == 2
 
 
 def test_late_cutoff_ignores_late_deliveries_entirely(spark):
     late = [
         # Arrives 04:20, past 00:00 + 3h: neither added nor superseding r1.
-        ("r6", "u6", None, "1", None, "a6", "2026-03-01 00:05:00", at(200), 17),
+        ("r6", "u6", "0", None, None, "a1", "2026-03-01 00:05:00", at(200), 17),
         ("r1", "u9", None, "1", None, "a9", "2026-03-01 00:10:00", at(200), 17),
     ]
-    rows = [d for d in DELIVERIES if d[0] != "r3"] + late
-    folder, sinks, checkpoint, df = _stream_case(spark, rows, [[4], [6], [17]], late_after=10800)
-    run_landing_stream(spark, folder, sinks, checkpoint, files_per_batch=1, file_pattern="part-*.parquet")
+    results = []
+    for late_after in (10800, None):
+        folder, sinks, checkpoint, df = _stream_case(spark, STREAMED + late, [[4], [6], [17]], late_after=late_after)
+        run_landing_stream(spark, folder, sinks, checkpoint, files_per_batch=1, file_pattern=PATTERN)
+        results.append(sinks)
     deadline = F.timestamp_seconds(P.hour_key("behavior_time") + F.lit(10800))
-    on_time = L.counting_deliveries(df).where(F.col("arrived_at") < deadline)
-    events = P.valid_events(L.current_deliveries(on_time).select(*RAW_COLUMNS))
-    got = bag(sinks.users.read(spark))
-    assert got == bag(rollups.user_hourly(events))
-    assert not any(r[0] in ("u6", "u9") for r in got)
+    _check_rollups(spark, results[0], L.counting_deliveries(df).where(F.col("arrived_at") < deadline))
+    changes = late_publish_changes(*(sinks.article_hourly(spark) for sinks in results))
+    assert {(r["aid"], r["hour_time"]): (r["behavior_publish"], r["final_publish"], r["cap_changed"]) for r in changes.collect()} == {
+        ("a1", 0): (1, 1, False), ("a1", 2): (0, 0, False), ("a9", 0): (None, 0, False),
+    }
+
+
+def _priors(spark, users, articles):
+    tables = []
+    for id_column, rows in (("uid", users), ("aid", articles)):
+        table = ResultTable(fresh_table_name(f"t_{id_column}"), fresh_dir(spark, "prior"), id_column, partitioned=True)
+        table.create(spark)
+        table.replace(spark.createDataFrame(rows, result_schema(id_column)))
+        tables.append(table)
+    return tables
+
+
+def test_upsert_and_incremental_refresh_by_hand(spark):
+    log = spark.createDataFrame([
+        ("r1", "u1", None, "1", None, "a1", "2026-03-01 05:10:00"),
+        ("r4", "u4", None, "1", None, "a4", "2026-03-01 06:10:00"),
+        ("r9", "u9", None, "1", None, "a9", "2026-03-01 07:10:00"),
+    ], RAW_SCHEMA)
+    # r1 moves from hour 5 to hour 0, r4 to hour 2; r2 is malformed and r5 invalid. Hour 7 is not touched.
+    landing = landing_frame(spark, STREAMED)
+    stale = [("old", 9, 0, 9, 0, "2026-03-01", hour) for hour in (0, 5, 7)]
+    users, articles = _priors(spark, stale, stale)
+    quarantine = fresh_dir(spark, "bad")
+    got = bag(hourly.incremental_hour_refresh(log, landing, users, articles, quarantine))
+    assert got == bag([
+        ("user", "old", 9, 0, 9, 0, "2026-03-01", 7), ("article", "old", 9, 0, 9, 0, "2026-03-01", 7),
+        ("user", "u1", 1, 1, 0, 0, "2026-03-01", 0), ("article", "a1", 1, 1, 0, 0, "2026-03-01", 0),
+        ("user", "u1", 1, 0, 1, 0, "2026-03-01", 2), ("article", "a1", 1, 0, 1, 0, "2026-03-01", 2),
+    ])
+    assert [r["rowkey"] for r in spark.read.parquet(quarantine).collect()] == ["r2"]
+
+    merged = hourly.upsert_landing_into_log(log, landing, fresh_dir(spark, "log"), fresh_dir(spark, "bad"))
+    assert {r["rowkey"]: r["behavior_time"][11:13] for r in merged.collect()} == {"r1": "00", "r4": "02", "r5": "00", "r9": "07"}
+
+
+def test_append_adds_only_later_hours_and_only_once(spark):
+    raw = spark.createDataFrame([(f"r{h}", "u", None, "1", None, "a", f"2026-03-01 0{h}:00:00") for h in range(5)], RAW_SCHEMA)
+    users, articles = _priors(spark, [("x", 1, 0, 1, 0, "2026-03-01", 1)], [("x", 1, 0, 1, 0, "2026-03-01", 3)])
+    expected = bag([("user", "x", 1, 0, 1, 0, "2026-03-01", 1), ("article", "x", 1, 0, 1, 0, "2026-03-01", 3),
+                    *[("user", "u", 1, 0, 1, 0, "2026-03-01", h) for h in (2, 3, 4)], ("article", "a", 1, 0, 1, 0, "2026-03-01", 4)])
+    for _ in range(2):
+        assert bag(hourly.append_new_hours(raw, users, articles)) == expected
