@@ -324,10 +324,12 @@ def upsert_landing_into_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly.upsert_landing_into_log(t.raw(), t.landing(), f"{base}/merged", f"{base}/quarantine")
 
 
-def _prior_tables(spark: SparkSession, data_dir: str, label: str) -> tuple[ResultTable, ResultTable]:
+def _prior_tables(
+    spark: SparkSession, data_dir: str, label: str, by_hour: bool = True
+) -> tuple[ResultTable, ResultTable]:
     """Fresh result tables holding the current content of the prior result tables."""
     t = Tables(spark, data_dir)
-    users, articles = _tables(spark, label, by_hour=True)
+    users, articles = _tables(spark, label, by_hour)
     users.create(spark)
     users.replace(t.prior_users())
     articles.create(spark)
@@ -351,7 +353,7 @@ def append_new_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two named result tables replaced from the raw table, which is given by its path."""
-    users, articles = _prior_tables(spark, data_dir, "named_refresh")
+    users, articles = _prior_tables(spark, data_dir, "named_refresh", by_hour=False)
     raw = read_raw_source(spark, Tables(spark, data_dir).path("behavior_log"))
     figures = refresh.refresh_tables(raw, users, articles)
     logger.info("scanned %d rows with %d hour keys", figures.scanned_rows, figures.hour_keys())
@@ -360,7 +362,7 @@ def refresh_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def erase_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawler's account erased from the raw table and both current result tables."""
-    users, articles = _prior_tables(spark, data_dir, "erase_user")
+    users, articles = _prior_tables(spark, data_dir, "erase_user", by_hour=False)
     return erasure.erase_user(Tables(spark, data_dir).raw(), CRAWLER, fresh_dir(spark, "kept_log"), users, articles)
 
 
