@@ -1,5 +1,6 @@
 """Physical plans: no Python in the hot path, one shuffle per rollup, pushed-down scans."""
 
+from behaviorhour import queries
 from behaviorhour.operators import prepare as P
 from behaviorhour.operators import reports, rollups
 from behaviorhour.sources import key_range, read_raw, table_path
@@ -42,3 +43,9 @@ def test_hot_hour_is_limited_before_the_shuffle(spark, small_dir):
     articles = rollups.article_hourly(P.valid_events(_raw(spark, small_dir)))
     logical = reports.top_articles_per_hour(articles)._jdf.queryExecution().optimizedPlan().toString()
     assert "WindowGroupLimit" in logical
+
+
+def test_ready_made_jobs_shuffle_only_for_their_result(spark, small_dir):
+    assert plan_of(queries.user_hourly(spark, small_dir)).count("Exchange") == 1
+    counted = plan_of(queries.count_rows(spark, small_dir))
+    assert counted.count("Exchange") == 1 and "RoundRobin" not in counted
