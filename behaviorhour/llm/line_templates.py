@@ -16,6 +16,8 @@ from behaviorhour.llm.staging import staged, unused_name
 LEADING = 2
 #: Fixed tokens that a template needs; a line with fewer belongs to none.
 FIXED = 3
+#: Tokens from which a line is long: two documents do not share one by chance.
+LONG = 20
 VARIABLE = b"*"
 _WITH_DIGIT = re.compile(rb"[^\s\d]*\d\S*")
 
@@ -43,22 +45,40 @@ def templates(line: bytes) -> list[bytes]:
     ]
 
 
+def whole(line: bytes) -> bytes:
+    """Digest of all tokens of a line, digits included."""
+    return xxhash.xxh3_128_digest(b" ".join([b"whole", *line.split()]))
+
+
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each document and template, the numbers of the lines that belong to it."""
+    """For each document and template, the numbers of the lines that belong to it.
+
+    A long line also has its whole text as a template, marked as ``long_copy``.
+    """
     for batch in batches:
-        rows, digests, numbers = [], [], []
+        rows, digests, copies, numbers = [], [], [], []
         for row, text in enumerate(batch.column(2)):
             found: dict[bytes, list[int]] = {}
+            long: dict[bytes, list[int]] = {}
             for number, line in enumerate(text.as_py().split(b"\n")):
                 for digest in templates(line):
                     found.setdefault(digest, []).append(number)
-            rows += [row] * len(found)
-            digests += found.keys()
-            numbers += found.values()
+                if len(line.split(None, LONG - 1)) == LONG:
+                    long.setdefault(whole(line), []).append(number)
+            rows += [row] * (len(found) + len(long))
+            digests += [*found, *long]
+            copies += [False] * len(found) + [True] * len(long)
+            numbers += [*found.values(), *long.values()]
         at = pa.array(rows, pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0).take(at), batch.column(1).take(at), pa.array(digests, pa.binary()), pa.array(numbers, pa.list_(pa.int32()))],
-            names=["doc_key", "text_hash", "template", "lines"],
+            [
+                batch.column(0).take(at),
+                batch.column(1).take(at),
+                pa.array(digests, pa.binary()),
+                pa.array(copies, pa.bool_()),
+                pa.array(numbers, pa.list_(pa.int32())),
+            ],
+            names=["doc_key", "text_hash", "template", "long_copy", "lines"],
         )
 
 
@@ -67,6 +87,7 @@ def drop_recurring_lines(
 ) -> DataFrame:
     """Drop lines whose template occurs in at least ``documents`` documents.
 
+    Long lines that are the same, word for word, go from the second document on.
     The document with the smallest key keeps its lines, so that no passage
     vanishes altogether; all others lose theirs. A document keeps its other
     lines as they are, in order, even if none is left. Returns the input's
@@ -84,12 +105,14 @@ def drop_recurring_lines(
     )
     kind = rows.schema["doc_key"].dataType.simpleString()
     parsed = staged(
-        rows.mapInArrow(_parse, f"doc_key {kind}, text_hash long, template binary, lines array<int>"), "templates"
+        rows.mapInArrow(_parse, f"doc_key {kind}, text_hash long, template binary, long_copy boolean, lines array<int>"),
+        "templates",
     )
     recurring = (
-        parsed.groupBy("template")
+        parsed.groupBy("template", "long_copy")
         .agg(F.count("*").alias("n"), F.min(F.struct("doc_key", "text_hash")).alias("home"))
-        .where(F.col("n") >= documents)
+        .where((F.col("n") >= documents) | (F.col("long_copy") & (F.col("n") >= 2)))
+        .drop("long_copy")
     )
     lost = (
         parsed.join(recurring, "template")

@@ -106,6 +106,14 @@ def test_recurring_lines_go_from_all_documents_but_one(spark):
     assert all(row.text is None or "\n" in row.text or row.doc_id == 6 or row.gone for row in found.values())
 
 
+def test_long_lines_go_from_the_second_document_on(spark):
+    passage = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))
+    rows = [(1, f"first\n{passage}"), (2, f"{passage}\nsecond"), (3, f"third\n{passage} and more"), (4, "a line that two documents share"),
+            (5, "a line that two documents share")]
+    found = drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert dict(found.collect()) == {**dict(rows), 2: "second"}
+
+
 def test_lines_of_odd_rows(odd_docs):
     found = drop_recurring_lines(odd_docs)
     assert found.columns == odd_docs.columns
