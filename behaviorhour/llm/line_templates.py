@@ -14,7 +14,7 @@ from behaviorhour.llm.staging import staged, unused_name
 
 #: Leading tokens that a line shares with its template, besides the number of tokens.
 LEADING = 2
-#: Fixed tokens that a template needs; a line with fewer belongs to none.
+#: Fixed tokens that a template needs; a line with fewer is compared as a whole.
 FIXED = 3
 #: Tokens from which a line is long: two documents do not share one by chance.
 LONG = 20
@@ -22,14 +22,20 @@ VARIABLE = b"*"
 _WITH_DIGIT = re.compile(rb"[^\s\d]*\d\S*")
 
 
+def whole(line: bytes) -> bytes:
+    """Digest of all tokens of a line, digits included."""
+    return xxhash.xxh3_128_digest(b" ".join([b"whole", *line.split()]))
+
+
 def templates(line: bytes) -> list[bytes]:
-    """Digests of the templates that a line belongs to: none, one or two.
+    """Digests of the templates that a line belongs to: one or two, or none if it is blank.
 
     A line descends a tree of fixed depth: by its number of tokens, then by
     its first tokens. Tokens with a digit are variable. Below that, either the
     first or the second half of its other tokens stays fixed and the tokens
     of the other half may vary, so lines that differ within one half meet in
     a template. A line too short for that has one template, with all tokens.
+    If too few tokens are fixed, the template is the whole line, digits included.
     """
     tokens = _WITH_DIGIT.sub(VARIABLE, line).split()
     rest = len(tokens) - LEADING
@@ -38,16 +44,12 @@ def templates(line: bytes) -> list[bytes]:
         forms = [(b"all", tail)]
     else:
         forms = [(b"first", tail[: rest // 2]), (b"second", tail[rest // 2 :])]
-    return [
+    found = [
         xxhash.xxh3_128_digest(b" ".join([b"%d" % len(tokens), form, *head, *fixed]))
         for form, fixed in forms
         if sum(token != VARIABLE for token in (*head, *fixed)) >= FIXED
     ]
-
-
-def whole(line: bytes) -> bytes:
-    """Digest of all tokens of a line, digits included."""
-    return xxhash.xxh3_128_digest(b" ".join([b"whole", *line.split()]))
+    return found or ([whole(line)] if tokens else [])
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,7 +96,7 @@ def drop_recurring_lines(
     rows and columns with the shortened text, and with ``dropped`` a column of
     that name with the number of lines taken out.
 
-    A null or empty text stays as it is. Rows that repeat a key count as
+    Blank lines always stay. A null or empty text stays as it is. Rows that repeat a key count as
     documents of their own. A null key sorts before all others. An empty
     table gives an empty result.
     """

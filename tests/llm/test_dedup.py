@@ -101,7 +101,7 @@ def test_recurring_lines_go_from_all_documents_but_one(spark):
     docs = spark.createDataFrame([*rows, (6, "Nothing here recurs in any other text"), (7, None)], "doc_id long, text string")
     found = {row.doc_id: row for row in drop_recurring_lines(docs, dropped="gone").collect()}
     assert found[0].text == rows[0][1] and found[0].gone == 0
-    assert all(notice.format(i) not in found[i].text.split("\n") and "short" in found[i].text for i in range(1, 6))
+    assert all(not {notice.format(i), "short"} & set(found[i].text.split("\n")) for i in range(1, 6))
     assert found[6].text == "Nothing here recurs in any other text" and found[7].text is None
     assert all(row.text is None or "\n" in row.text or row.doc_id == 6 or row.gone for row in found.values())
 
@@ -114,6 +114,12 @@ def test_long_lines_go_from_the_second_document_on(spark):
     assert dict(found.collect()) == {**dict(rows), 2: "second"}
 
 
+def test_short_lines_recur_as_a_whole(spark):
+    rows = [(i, f"Read more\n\nPage 12\nPage {i}\n3 4 5 6 7 8 9 {i}") for i in range(4)]
+    found = dict(drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert found == {0: rows[0][1]} | {i: f"\nPage {i}\n3 4 5 6 7 8 9 {i}" for i in range(1, 4)}
+
+
 def test_lines_of_odd_rows(odd_docs):
     found = drop_recurring_lines(odd_docs)
     assert found.columns == odd_docs.columns
