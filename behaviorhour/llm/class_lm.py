@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import repeat
 
 import numpy as np
@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from behaviorhour.llm.staging import staged
 
-#: Most frequent words whose counts every task knows; the counts of others are joined.
+#: Most frequent words whose counts and classes every task knows; those of others are joined.
 KNOWN_WORDS = 200_000
-#: Most frequent words that are clustered on their own.
+#: Most frequent words that shape the classes; all others then join the class whose company they keep.
 OWN_TYPES = 14_000
-#: Most frequent endings; a word without a type of its own is clustered by its ending.
+#: Most frequent endings; they stand for other words until those have classes, and for unseen words.
 ENDINGS = 2_000
 ENDING_BYTES = 3
 #: Gatherings of class contexts from the corpus, each followed by SWEEPS of exchanges.
@@ -76,6 +76,10 @@ class Vocabulary:
         place = self.places.get(word, self.own)
         return place + 1 if place < self.own else self.endings.get(word[-ENDING_BYTES:], len(self.sizes) - 1)
 
+    def types_of(self) -> np.ndarray:
+        """Types by code: those of the known words, then all types."""
+        return np.concatenate(([self.type_of(word) for word in self.places], np.arange(len(self.sizes)))).astype(np.int64)
+
 
 def learn_vocabulary(counts: DataFrame, texts: int) -> Vocabulary:
     """Collect the bounded part of the word counts: frequent words and endings."""
@@ -109,46 +113,45 @@ def learn_vocabulary(counts: DataFrame, texts: int) -> Vocabulary:
 
 
 def _encode(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
-    """Turn texts into types, with the figures of known words and a list of the others."""
+    """Turn texts into codes, with the figures of known words and a list of the others.
+
+    The code of a known word is its place; that of others is their type, counted on from there.
+    """
     known: Vocabulary = shared.value
     places, size = known.places, len(known.places)
     logs = np.append(np.log10(known.counts + 1.0), 0.0)
-    ranked = np.fromiter((known.type_of(word) for word in places), np.uint16, size)
-    types_of = np.append(ranked, 0).astype(np.uint16)
     end_log = float(np.log10(known.sizes[END] + 1.0))
     for batch in batches:
         rows = []
         for text in batch.column(2):
             words = text.as_py().lower().split()
-            at = np.fromiter(map(places.get, words, repeat(size)), np.int64, len(words))
-            types = types_of[at]
-            missing = np.flatnonzero(at == size)
+            codes = np.fromiter(map(places.get, words, repeat(size)), np.int64, len(words))
+            found = float(logs[codes].sum())
+            missing = np.flatnonzero(codes == size)
             rare = [words[i] for i in missing]
-            types[missing] = [known.type_of(word) for word in rare]
-            found = logs[at]
+            codes[missing] = [size + known.type_of(word) for word in rare]
             rows.append((
                 len(words) + 1,
                 len(words) - len(rare) + int(known.sizes[END] > 0),
-                float(found.sum()) + end_log,
-                float(found[types > known.own].sum()),
-                np.append(types, np.uint16(END)).tobytes(),
+                found + end_log,
+                np.append(codes, size + END).astype(np.uint32).tobytes(),
                 rare,
             ))
-        columns = list(zip(*rows)) or [()] * 6
-        kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary(), pa.list_(pa.binary())]
+        columns = list(zip(*rows)) or [()] * 5
+        kinds = [pa.int64(), pa.int64(), pa.float64(), pa.binary(), pa.list_(pa.binary())]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(1), *(pa.array(c, kind) for c, kind in zip(columns, kinds))],
-            names=["doc_key", "held_out", "n_tokens", "n_known", "logs", "shared_logs", "types", "rare"],
+            names=["doc_key", "held_out", "n_tokens", "n_known", "logs", "codes", "rare"],
         )
 
 
 def _contexts(batches: Iterator[pa.RecordBatch], shared, groups: int) -> Iterator[pa.RecordBatch]:
     """Count, for each type, the classes before it (even rows) and behind it (odd rows)."""
-    classes = shared.value
+    types_of, classes = shared.value
     cells = np.zeros(2 * len(classes) * groups, np.int64)
     for batch in batches:
         for at in range(0, batch.num_rows, 256):
-            text = np.frombuffer(b"".join(batch.column(0)[at : at + 256].to_pylist()), np.uint16)
+            text = types_of[np.frombuffer(b"".join(batch.column(0)[at : at + 256].to_pylist()), np.uint32)]
             for low in range(0, len(text), SLICE):
                 # A text starts behind the end of another.
                 types = np.concatenate(([text[low - 1] if low else END], text[low : low + SLICE])).astype(np.int64)
@@ -160,11 +163,11 @@ def _contexts(batches: Iterator[pa.RecordBatch], shared, groups: int) -> Iterato
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(cells[used])], names=["cell", "n"])
 
 
-def _gather(types: DataFrame, classes: np.ndarray, groups: int) -> np.ndarray:
+def _gather(texts: DataFrame, types_of: np.ndarray, classes: np.ndarray, groups: int) -> np.ndarray:
     """Contexts of all types over the whole training corpus: [type, before or behind, class]."""
-    shared = types.sparkSession.sparkContext.broadcast(classes)
+    shared = texts.sparkSession.sparkContext.broadcast((types_of, classes))
     found = (
-        types.mapInArrow(lambda batches: _contexts(batches, shared, groups), "cell long, n long")
+        texts.mapInArrow(lambda batches: _contexts(batches, shared, groups), "cell long, n long")
         .groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     )
     cells = np.zeros(2 * len(classes) * groups)
@@ -200,54 +203,166 @@ def exchange(contexts: np.ndarray, sizes: np.ndarray, classes: np.ndarray, group
     return classes
 
 
-@dataclass(frozen=True)
-class ClassModel:
-    """Probabilities of classes behind classes, and of types within their class."""
-
-    classes: np.ndarray
-    transitions: np.ndarray
-    emissions: np.ndarray
-    alone: np.ndarray
-
-
-def learn_classes(types: DataFrame, known: Vocabulary, groups: int) -> ClassModel:
-    """Cluster all types and count how classes follow each other."""
+def learn_classes(texts: DataFrame, known: Vocabulary, groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cluster all types; return their classes and the company that each class keeps."""
     n = len(known.sizes)
-    groups = max(2, min(groups, n))
     # First, the most frequent types stand for the company that others keep.
     leading = np.argsort(-known.sizes[1:], kind="stable")[: groups - 2] + 1
     classes = np.full(n, groups - 1)
     classes[END] = 0
     classes[leading] = np.arange(1, len(leading) + 1)
+    types_of = known.types_of()
     for _ in range(ROUNDS):
-        classes = exchange(_gather(types, classes, groups), known.sizes, classes, groups)
-    contexts = _gather(types, classes, groups)
-    pairs = np.zeros((groups, groups))
-    np.add.at(pairs, classes, contexts[:, 1])
+        classes = exchange(_gather(texts, types_of, classes, groups), known.sizes, classes, groups)
+    company = np.zeros((groups, 2 * groups))
+    np.add.at(company, classes, _gather(texts, types_of, classes, groups).reshape(n, -1))
+    return classes, company
+
+
+def _company(batches: Iterator[pa.RecordBatch], vocabulary, shared, groups: int) -> Iterator[pa.RecordBatch]:
+    """For each word without a type of its own, the classes around it, as count * 2 * groups + class.
+
+    Classes behind the word are counted on from those before it.
+    """
+    known: Vocabulary = vocabulary.value
+    classes = shared.value
+    size, width = len(known.places), 2 * groups
+    cells = np.zeros((size - known.own) * width, np.int32)
+    rare: dict[bytes, list[int]] = {}
+    held = 0
+
+    def passed_on() -> pa.RecordBatch:
+        found = pa.RecordBatch.from_arrays(
+            [pa.array(list(rare), pa.binary()), pa.array(list(rare.values()), pa.list_(pa.int64()))], names=["word", "company"]
+        )
+        rare.clear()
+        return found
+
+    for batch in batches:
+        for at in range(0, batch.num_rows, 256):
+            codes = np.frombuffer(b"".join(batch.column(0)[at : at + 256].to_pylist()), np.uint32)
+            around = classes[codes]
+            places = np.flatnonzero((codes >= known.own) & (codes != size + END))
+            # A text starts behind the end of another.
+            before, behind = np.where(places > 0, around[places - 1], classes[size + END]), groups + around[places + 1]
+            seen = codes[places] < size
+            rows = (codes[places[seen]].astype(np.int64) - known.own) * width
+            distinct, counts = np.unique(np.concatenate((rows + before[seen], rows + behind[seen])), return_counts=True)
+            cells[distinct] += counts.astype(np.int32)
+            words = (word for row in batch.column(1)[at : at + 256].to_pylist() for word in row)
+            for word, left, right in zip(words, (width + before[~seen]).tolist(), (width + behind[~seen]).tolist()):
+                rare.setdefault(word, []).extend((left, right))
+            held += len(places) - int(seen.sum())
+            if held > COUNTED:
+                yield passed_on()
+                held = 0
+    yield passed_on()
+    words = list(known.places)[known.own :]
+    for low in range(0, len(words), 10_000):
+        part = cells[low * width : (low + 10_000) * width].reshape(-1, width)
+        row, cell = np.nonzero(part)
+        ends = np.concatenate(([0], np.cumsum(np.bincount(row, minlength=len(part))))).astype(np.int32)
+        company = pa.ListArray.from_arrays(pa.array(ends), pa.array(part[row, cell].astype(np.int64) * width + cell))
+        found = pa.RecordBatch.from_arrays([pa.array(words[low : low + 10_000], pa.binary()), company], names=["word", "company"])
+        yield found.filter(pa.array(np.diff(ends) > 0))
+
+
+def _assign(batches: Iterator[pa.RecordBatch], vocabulary, shared) -> Iterator[pa.RecordBatch]:
+    """Give each word the class that keeps the most similar company."""
+    places, likely = vocabulary.value.places, shared.value
+    width = likely.shape[1]
+    for batch in batches:
+        lists = batch.column(1)
+        packed = lists.flatten().to_numpy()
+        rows = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy())
+        company = np.bincount(rows * width + packed % width, packed // width, batch.num_rows * width).reshape(-1, width)
+        nearest = (company @ likely[1:].T).argmax(axis=1) + 1
+        counts = company[:, : width // 2].sum(axis=1).astype(np.int64)
+        at = [places.get(word, -1) for word in batch.column(0).to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(at, pa.int32()), pa.array(nearest, pa.int32()), pa.array(counts)],
+            names=["word", "place", "class", "n"],
+        )
+
+
+def assign_words(texts: DataFrame, vocabulary, classes: np.ndarray, company: np.ndarray) -> DataFrame:
+    """The class and count of every training word without a type of its own, by the company it keeps."""
+    context, known = texts.sparkSession.sparkContext, vocabulary.value
+    groups = len(company)
+    around = context.broadcast(classes[known.types_of()])
+    smooth = company + 0.1
+    likely = context.broadcast(np.log(smooth) - np.log(smooth.sum(axis=1, keepdims=True)))
+    found = (
+        texts.mapInArrow(lambda batches: _company(batches, vocabulary, around, groups), "word binary, company array<long>")
+        .groupBy("word").agg(F.flatten(F.collect_list("company")).alias("company"))
+    )
+    return staged(
+        found.mapInArrow(lambda batches: _assign(batches, vocabulary, likely), "word binary, place int, class int, n long"),
+        "word-classes",
+    )
+
+
+@dataclass(frozen=True)
+class ClassModel:
+    """Classes and counts by code, tokens and distinct words by class, and chances of classes behind classes."""
+
+    known: int
+    classes: np.ndarray
+    counts: np.ndarray
+    sizes: np.ndarray
+    total: int
+    transitions: np.ndarray | None = None
+
+    def read(self, codes: bytes, rare: list[dict] | None) -> tuple[np.ndarray, np.ndarray]:
+        """Classes and training counts of a text's tokens; an unseen word has the class of its ending."""
+        at = np.frombuffer(codes, np.uint32)
+        classes, counts = self.classes[at], self.counts[at]
+        if rare:
+            places = np.flatnonzero(at[:-1] >= self.known)
+            own = np.array([-1 if word["class"] is None else word["class"] for word in rare])
+            classes[places] = np.where(own < 0, classes[places], own)
+            counts[places] = [word["n"] or 0 for word in rare]
+        return classes, counts
+
+
+def _follow(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
+    """Count how often each class follows each other."""
+    model: ClassModel = shared.value
+    groups = len(model.sizes)
+    pairs = np.zeros(groups * groups, np.int64)
+    for batch in batches:
+        for codes, rare in zip(batch.column(0), batch.column(1)):
+            classes, _ = model.read(codes.as_py(), rare.as_py())
+            pairs += np.bincount(np.concatenate(([END], classes[:-1])) * groups + classes, minlength=groups * groups)
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(pairs))), pa.array(pairs)], names=["cell", "n"])
+
+
+def learn_transitions(texts: DataFrame, model: ClassModel) -> np.ndarray:
+    """Chances of each class behind each other."""
+    shared, groups = texts.sparkSession.sparkContext.broadcast(model), len(model.sizes)
+    found = texts.mapInArrow(lambda batches: _follow(batches, shared), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    pairs = np.zeros(groups * groups)
+    for cell, n in found.collect():
+        pairs[cell] = n
+    pairs = pairs.reshape(groups, groups)
     overall = (pairs.sum(axis=0) + 0.5) / (pairs.sum() + 0.5 * groups)
     followers = (pairs > 0).sum(axis=1, keepdims=True) + 1.0
-    transitions = (pairs + followers * overall) / (pairs.sum(axis=1, keepdims=True) + followers)
-    weights = known.sizes + 0.5
-    emissions = weights / np.bincount(classes, weights, groups)[classes]
-    alone = (known.sizes + 1.0) / (known.tokens + known.distinct + 1)
-    # Words that share a type share its probability by their counts plus one.
-    shared = np.arange(n) > known.own
-    emissions[shared] /= (known.sizes + known.kinds + 1)[shared]
-    alone[shared] = 1 / (known.tokens + known.distinct + 1)
-    return ClassModel(classes, transitions, emissions, alone)
+    return (pairs + followers * overall) / (pairs.sum(axis=1, keepdims=True) + followers)
 
 
 def _score(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
     model: ClassModel = shared.value
     for batch in batches:
         scores = []
-        for text in batch.column(1):
-            types = np.frombuffer(text.as_py(), np.uint16)
-            classes = model.classes[types]
+        for codes, rare in zip(batch.column("codes"), batch.column("found")):
+            classes, counts = model.read(codes.as_py(), rare.as_py())
             followed = model.transitions[np.concatenate(([END], classes[:-1])), classes]
-            chances = CLASS_WEIGHT * followed * model.emissions[types] + (1 - CLASS_WEIGHT) * model.alone[types]
-            scores.append(float(np.log10(chances).sum()))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], names=["row", "chances"])
+            chances = CLASS_WEIGHT * followed / model.sizes[classes] + (1 - CLASS_WEIGHT) / model.total
+            scores.append(float(np.log10(chances * (counts + 1)).sum()))
+        kept = [batch.column(name) for name in ("doc_key", "held_out", "n_tokens", "n_known", "logs")]
+        yield pa.RecordBatch.from_arrays(
+            [*kept, pa.array(scores, pa.float64())], names=["doc_key", "held_out", "n_tokens", "n_known", "logs", "score"]
+        )
 
 
 def score_documents(
@@ -256,7 +371,9 @@ def score_documents(
     """Score whole texts with a class bigram model learnt from those not held out.
 
     A-Z are lower-cased; tokens are runs of other characters than ASCII white
-    space, then one end. The exchange algorithm groups words into ``classes``.
+    space, then one end. The exchange algorithm groups frequent words into
+    ``classes``; every other training word joins the class whose members have
+    the most similar neighbours to its own.
     A token's probability is that of its class behind the class before it,
     times that of the word within its class, mixed with its plain frequency.
 
@@ -265,8 +382,8 @@ def score_documents(
     (log10 probability by add-one word frequencies), ``score`` (log10
     probability by the model) and ``perplexity`` (of a token, by the model).
 
-    The counts of all training words take part: those of the most frequent
-    ``KNOWN_WORDS`` are known to every task, the others are joined by word.
+    The counts and classes of all training words take part: those of the most
+    frequent ``KNOWN_WORDS`` are known to every task, the others are joined by word.
 
     A null text counts as empty: its only token is the end. A null
     ``held_out`` means false. Rows with null or repeated keys are scored like
@@ -289,32 +406,56 @@ def score_documents(
     encoded = staged(
         rows.mapInArrow(
             lambda batches: _encode(batches, vocabulary),
-            f"doc_key {kind}, held_out boolean, n_tokens long, n_known long, logs double, shared_logs double, "
-            "types binary, rare array<binary>",
+            f"doc_key {kind}, held_out boolean, n_tokens long, n_known long, logs double, codes binary, rare array<binary>",
         ).withColumn("row", F.monotonically_increasing_id()),
         "encoded-texts",
     )
-    model = spark.sparkContext.broadcast(
-        learn_classes(encoded.where("NOT held_out").select("types"), known, classes)
-    )
-    scored = encoded.select("row", "types").mapInArrow(lambda batches: _score(batches, model), "row long, chances double")
+    texts = encoded.where("NOT held_out").select("codes", "rare")
+    groups = max(2, min(classes, len(known.sizes)))
+    types, company = learn_classes(texts.select("codes"), known, groups)
+    words = assign_words(texts, vocabulary, types, company)
+
+    class_of = types[known.types_of()]
+    joined = words.where("place >= 0").select("place", "class").toArrow()
+    class_of[joined.column("place").to_numpy()] = joined.column("class").to_numpy()
+    size = len(known.places)
+    count_of = np.concatenate((known.counts, [known.sizes[END]], np.zeros(len(known.sizes) - 1))).astype(np.float64)
+    # Each class leaves room for one unseen word.
+    sizes = np.bincount(class_of[: size + 1], count_of[: size + 1] + 1, groups) + 1
+    others = words.where("place < 0").select("word", "class", "n")
+    for row in others.groupBy("class").agg(F.sum(F.col("n") + 1).alias("n")).collect():
+        sizes[row["class"]] += row.n
+    model = ClassModel(size, class_of, count_of, sizes, known.tokens + known.distinct + 1)
+
     rare = (
-        encoded.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
-        .groupBy("row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("rare_logs"), F.count("n").alias("rare_known"))
+        encoded.select("row", F.posexplode("rare").alias("at", "word")).join(others, "word", "left")
+        .groupBy("row").agg(
+            F.sort_array(F.collect_list(F.struct("at", "class", "n"))).alias("found"),
+            F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("rare_logs"),
+            F.count("n").alias("rare_known"),
+        )
     )
-    base = float(np.log10(known.tokens + known.distinct + 1))
-    rare_logs = F.coalesce("rare_logs", F.lit(0.0))
-    score = F.col("chances") + F.col("shared_logs") + rare_logs
-    return (
-        encoded.drop("types", "rare").join(scored, "row").join(rare, "row", "left")
-        .select(
-            F.col("doc_key").alias(key),
-            "held_out",
-            "n_tokens",
+    whole = staged(
+        encoded.drop("rare").join(rare, "row", "left").select(
+            "doc_key", "held_out", "n_tokens", "codes", "found",
             (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-            F.lit(known.tokens).cast("long").alias("train_tokens"),
-            (F.col("logs") + rare_logs - F.col("n_tokens") * base).alias("base_score"),
-            score.alias("score"),
-            F.pow(F.lit(10.0), -score / F.col("n_tokens")).alias("perplexity"),
-        )
+            (F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))).alias("logs"),
+        ),
+        "classed-texts",
+    )
+    transitions = learn_transitions(whole.where("NOT held_out").select("codes", "found"), model)
+    shared = spark.sparkContext.broadcast(replace(model, transitions=transitions))
+    scored = whole.mapInArrow(
+        lambda batches: _score(batches, shared),
+        f"doc_key {kind}, held_out boolean, n_tokens long, n_known long, logs double, score double",
+    )
+    return scored.select(
+        F.col("doc_key").alias(key),
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(known.tokens).cast("long").alias("train_tokens"),
+        (F.col("logs") - F.col("n_tokens") * float(np.log10(model.total))).alias("base_score"),
+        "score",
+        F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"),
     )

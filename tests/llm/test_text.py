@@ -65,6 +65,19 @@ def test_scores_of_rare_words_are_joined(documents, monkeypatch):
         assert row.n_known == whole[row.doc_id].n_known
 
 
+@pytest.mark.parametrize("known", [5, 1000])
+def test_rare_words_join_the_class_of_their_company(spark, monkeypatch, known):
+    monkeypatch.setattr(class_lm, "OWN_TYPES", 5)
+    monkeypatch.setattr(class_lm, "KNOWN_WORDS", known)
+    texts = ["the cat can run now"] * 30 + [f"the {a}ning can {a}ving now" for a in "abcdefgh"]
+    rows = [(i, text, False) for i, text in enumerate(texts)]
+    rows += [(100, "the aning can bving now", True), (101, "the bving can aning now", True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    found = {row.doc_id: row for row in class_lm.score_documents(docs).collect()}
+    assert math.isclose(found[100].base_score, found[101].base_score)
+    assert found[100].score > found[101].score + 1
+
+
 def test_scores_of_odd_rows(odd_docs):
     docs = odd_docs.withColumn("held_out", F.when(F.col("doc_id") > 4, True))
     found = class_lm.score_documents(docs).collect()
