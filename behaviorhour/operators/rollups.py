@@ -8,6 +8,8 @@ instead of wrapping, whatever the session's ANSI mode.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,12 +92,13 @@ def article_hourly(events: DataFrame, zone: str = UTC) -> DataFrame:
     return _labelled(article_hourly_counts(events), "aid", zone)
 
 
-def both_hourly_counts(events: DataFrame) -> DataFrame:
+def both_hourly_counts(events: DataFrame, sums: Sequence[str] = ()) -> DataFrame:
     """Both hourly rollups in one aggregation over grouping sets.
 
     One scan and one shuffle build the per-user and the per-article rows;
     ``entity`` tells them apart. Columns: entity, entity_id, hour_key,
-    publish, view, comment, raw_publish (uncapped) and rows (valid rows).
+    publish, view, comment, raw_publish (uncapped), rows (valid rows) and the
+    sums of the further columns named in ``sums``.
     """
     grouped = events.groupingSets(
         [["hour_key", "uid"], ["hour_key", "aid"]], "hour_key", "uid", "aid"
@@ -105,6 +108,7 @@ def both_hourly_counts(events: DataFrame) -> DataFrame:
         F.sum("is_view").alias("view"),
         F.sum("is_comment").alias("comment"),
         F.count(F.lit(1)).alias("rows"),
+        *[F.sum(c).alias(c) for c in sums],
         F.grouping_id().alias("gid"),
     )
     is_user = F.col("gid") == 1  # only aid is aggregated away (bits: hour_key, uid, aid)
@@ -117,14 +121,12 @@ def both_hourly_counts(events: DataFrame) -> DataFrame:
         "comment",
         "raw_publish",
         "rows",
+        *sums,
     )
 
 
-def stacked_results(counts: DataFrame, zone: str = UTC, keep_key: bool = False) -> DataFrame:
-    """Labels ``both_hourly_counts`` rows in the stacked result layout.
-
-    With ``keep_key`` the bucket key is kept as a last ``hour_key`` column.
-    """
+def stacked_results(counts: DataFrame, zone: str = UTC, keep: Sequence[str] = ()) -> DataFrame:
+    """Labels ``both_hourly_counts`` rows in the stacked result layout, the columns in ``keep`` last."""
     labels = hour_labels("hour_key", zone)
     return counts.select(
         "entity",
@@ -132,7 +134,7 @@ def stacked_results(counts: DataFrame, zone: str = UTC, keep_key: bool = False)
         *_counts(F.col("publish"), F.col("view"), F.col("comment")),
         labels["day_time"].alias("day_time"),
         labels["hour_time"].alias("hour_time"),
-        *(["hour_key"] if keep_key else []),
+        *keep,
     )
 
 

@@ -1,8 +1,8 @@
 """Full refreshes of both hourly result tables.
 
 A refresh reads the raw rows once. One grouping-sets aggregation builds both
-rollups with a single shuffle and stages them on shared storage, while the
-same pass counts scanned rows and malformed codes. Both tables are written
+rollups with a single shuffle and stages them on shared storage, and counts
+scanned rows and malformed codes with them. Both tables are written
 from the staged rows, and only if no code was malformed.
 """
 
@@ -10,19 +10,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from behaviorhour.functions.codes import any_code_malformed
-from behaviorhour.functions.times import UTC
-from behaviorhour.operators.prepare import valid_events
+from behaviorhour.functions.codes import decoded_flags
+from behaviorhour.functions.times import UTC, hour_key
+from behaviorhour.operators.prepare import is_valid, with_computed
 from behaviorhour.operators.rollups import (
     both_hourly_counts,
     split_stacked,
     stack_results,
     stacked_results,
 )
-from behaviorhour.schema import result_schema
+from behaviorhour.schema import CODE_COLUMNS, result_schema
 from behaviorhour.sinks.tables import ResultTable, ddl_type
 from behaviorhour.sinks.text import (
     check_exportable,
@@ -54,20 +54,42 @@ class StagedRollups:
         return hours + (self.scanned_rows > self.valid_rows)
 
 
+def _scanned_events(raw: DataFrame, zone: str, after: int | None) -> DataFrame:
+    """Every scanned row, decoded, with what the scan counts.
+
+    Rows that no rollup takes have hour key 0, no ids and no flags: they end
+    up in one group, which partial aggregation keeps small.
+    """
+    keyed = with_computed(raw, ["uid", "aid", *CODE_COLUMNS], {"hour_key": hour_key("behavior_time", zone)})
+    valid = is_valid()
+    taken = valid if after is None else valid & (F.col("hour_key") >= after)
+    flags = decoded_flags()
+    return keyed.select(
+        F.when(taken, F.col("hour_key")).otherwise(F.lit(0).cast("bigint")).alias("hour_key"),
+        F.when(taken, F.col("uid")).alias("uid"),
+        F.when(taken, F.col("aid")).alias("aid"),
+        *[F.when(taken, flags[name]).otherwise(F.lit(0)).alias(name) for name in ("is_publish", "is_view", "is_comment")],
+        valid.cast("int").alias("valid_rows"),
+        flags["bad_code"].cast("int").alias("bad_codes"),
+    )
+
+
 def stage_rollups(raw: DataFrame, zone: str = UTC, after: int | None = None, keep_key: bool = False) -> StagedRollups:
     """Scan the raw rows once and stage both rollups, of hours from ``after`` on if given.
 
-    Raises when any scanned row, valid or not, has a malformed code cell.
+    Raises when any scanned row, valid or not, has a malformed code cell. The
+    figures come out of the rollups' own aggregation, so they are there
+    whatever the rows hold; without any row, they are 0.
     """
-    scanned, valid = Observation(), Observation()
-    watched = raw.observe(scanned, F.count(F.lit(1)).alias("rows"), F.count_if(any_code_malformed()).alias("bad_codes"))
-    events = valid_events(watched, zone).observe(valid, F.count(F.lit(1)).alias("rows"))
-    if after is not None:
-        events = events.where(F.col("hour_key") >= after)
-    rows = staged(stacked_results(both_hourly_counts(events), zone, keep_key), "rollups")
-    if scanned.get["bad_codes"]:
+    figures = ["rows", "valid_rows", "bad_codes"]
+    counts = both_hourly_counts(_scanned_events(raw, zone, after), figures[1:])
+    found = staged(stacked_results(counts, zone, ["hour_key", *figures]), "rollups")
+    # Every scanned row is in exactly one user group.
+    seen = found.where("entity = 'user'").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in figures]).first()
+    if seen["bad_codes"]:
         raise MalformedCodeError("a scanned row holds a malformed action code; no result was written")
-    return StagedRollups(rows, scanned.get["rows"], valid.get["rows"])
+    rows = found.where("hour_key <> 0").drop(*figures, *([] if keep_key else ["hour_key"]))
+    return StagedRollups(rows, seen["rows"], seen["valid_rows"])
 
 
 def read_both(spark: SparkSession, users: ResultTable, articles: ResultTable) -> DataFrame:

@@ -57,6 +57,44 @@ def test_refresh_leaves_only_its_own_rows(spark, tables, job):
     assert fewer.count() == 2
 
 
+NO_VALID_ROWS = [[], [(None, None, "1", None, "a1", "2026-03-01 01:10:00"), ("u1", "0", None, None, "a1", "no time")]]
+
+
+@pytest.mark.parametrize("job", ["full", "below", "text"])
+@pytest.mark.parametrize("rows", NO_VALID_ROWS)
+def test_refresh_without_valid_rows_empties_both_tables(spark, tables, job, rows):
+    folders = [fresh_dir(spark, "text") for _ in range(2)]
+    assert run(job, raw_frame(spark, rows), tables, folders).count() == 0
+    assert refresh.read_both(spark, *tables).count() == 0
+
+
+def test_refresh_without_valid_rows_still_refuses_a_malformed_code(spark, tables):
+    raw = raw_frame(spark, [*NO_VALID_ROWS[1], (None, "x", None, None, None, None)])
+    with pytest.raises(refresh.MalformedCodeError):
+        refresh.full_refresh(raw, *tables)
+    assert {r[1] for r in refresh.read_both(spark, *tables).collect()} == {"stale"}
+
+
+def test_refresh_reports_what_it_scanned(spark):
+    found = refresh.stage_rollups(raw_frame(spark, ROWS))
+    assert (found.scanned_rows, found.valid_rows, found.hour_keys()) == (5, 4, 4)
+    found = refresh.stage_rollups(raw_frame(spark, NO_VALID_ROWS[1]))
+    assert (found.scanned_rows, found.valid_rows, found.hour_keys()) == (2, 0, 1)
+    found = refresh.stage_rollups(raw_frame(spark, []))
+    assert (found.scanned_rows, found.valid_rows, found.hour_keys()) == (0, 0, 0)
+
+
+def test_other_jobs_without_valid_rows(spark, tables):
+    for rows in NO_VALID_ROWS:
+        raw = raw_frame(spark, rows)
+        before = bag(refresh.read_both(spark, *tables))
+        assert bag(hourly.append_new_hours(raw, *tables)) == before
+        assert hourly.hour_by_hour_backfill(raw, hourly.BackfillStore(fresh_dir(spark, "backfill"))).count() == 0
+    # The log ends before the tables do: nothing is appended.
+    old = raw_frame(spark, [("u1", "0", None, None, "a1", "2025-03-01 01:10:00")])
+    assert bag(hourly.append_new_hours(old, *tables)) == before
+
+
 @pytest.mark.parametrize("job", ["full", "below", "text"])
 @pytest.mark.parametrize("bad", [("u", " 1", None, None, "a", None), (None, "x", None, None, None, None)])
 def test_malformed_code_leaves_everything_as_it_was(spark, tables, job, bad):
