@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from behaviorhour.llm import class_lm, exact_dedup, language_id, line_templates, packing, segmentations, simhash, vector_dedup
+from behaviorhour.llm import class_lm, exact_dedup, language_id, license_scan, line_templates, packing, segmentations, simhash, vector_dedup
+
+#: Phrases that state a licence wherever they stand.
+LICENSE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -63,3 +66,8 @@ def sample_text_segmentations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Two distinct sampled ways to cut each document into SentencePiece pieces."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return segmentations.sample_segmentations(_table(spark, sf_dir, "documents"), model)
+
+
+def scan_document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Label all documents by the licences that they state."""
+    return license_scan.scan_licenses(_table(spark, sf_dir, "documents"), LICENSE_PHRASES)
