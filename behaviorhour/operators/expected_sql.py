@@ -319,6 +319,48 @@ SELECT strftime(first_day, '%Y-%m-%d') AS first_day, date_diff('day', first_day,
 FROM days JOIN firsts USING (uid) JOIN sizes USING (first_day) GROUP BY first_day, day"""
 )
 
+VIEWS_AFTER_PUBLISH_SQL = _q(
+    """, seen AS (SELECT *, max(CASE WHEN is_publish = 1 THEN {'at': event_seconds, 'rowkey': rowkey} END)
+    OVER (PARTITION BY aid ORDER BY event_seconds) AS publish FROM valid)
+SELECT rowkey, uid, aid, make_timestamp(event_seconds * 1000000) AS view_time, publish.rowkey AS publish_rowkey,
+  make_timestamp(publish.at * 1000000) AS publish_time, event_seconds - publish.at AS seconds_since FROM seen WHERE is_view = 1"""
+)
+READING_FUNNEL_SQL = _q(
+    """, p AS (SELECT DISTINCT aid, event_seconds AS at FROM valid WHERE is_publish = 1
+), v AS (SELECT DISTINCT aid, uid, event_seconds AS at FROM valid WHERE is_view = 1
+), c AS (SELECT DISTINCT aid, uid, event_seconds AS at FROM valid WHERE is_comment = 1
+), viewed AS (SELECT p.aid, v.uid, p.at AS published, v.at AS viewed FROM p JOIN v ON v.aid = p.aid AND v.at BETWEEN p.at AND p.at + 86400
+), commented AS (SELECT aid, uid FROM viewed JOIN c USING (aid, uid) WHERE c.at BETWEEN viewed AND published + 86400)
+SELECT aid, (SELECT count(DISTINCT uid) FROM viewed w WHERE w.aid = a.aid) AS readers,
+  (SELECT count(DISTINCT uid) FROM commented w WHERE w.aid = a.aid) AS commenters FROM (SELECT DISTINCT aid FROM p) a"""
+)
+SIMILAR_AUDIENCES_SQL = _q(
+    """, readers AS (SELECT DISTINCT aid, uid FROM valid WHERE is_view = 1
+), sizes AS (SELECT aid, count(*) AS n FROM readers GROUP BY aid
+), shared AS (SELECT a.aid AS aid_a, b.aid AS aid_b, count(*) AS shared_readers
+  FROM readers a JOIN readers b ON a.uid = b.uid AND a.aid < b.aid GROUP BY ALL)
+SELECT aid_a, aid_b, shared_readers, x.n + y.n - shared_readers AS combined_readers, shared_readers / (x.n + y.n - shared_readers) AS share
+FROM shared JOIN sizes x ON x.aid = aid_a JOIN sizes y ON y.aid = aid_b WHERE shared_readers * 10 >= x.n + y.n - shared_readers"""
+)
+UNUSUAL_ARTICLE_HOURS_SQL = _q(
+    """, firsts AS (SELECT aid, min(hour_key) AS first_hour FROM article_hourly GROUP BY aid
+), series AS (SELECT aid, day * 86400 + h * 3600 AS hour_key, h
+  FROM firsts, (SELECT DISTINCT hour_key // 86400 AS day FROM valid), range(24) r(h)
+  WHERE day * 86400 + h * 3600 BETWEEN first_hour AND (SELECT max(hour_key) FROM valid)
+), filled AS (SELECT s.aid, s.hour_key, h, coalesce(behavior_total, 0) AS total FROM series s LEFT JOIN article_hourly USING (aid, hour_key)
+), usuals AS (SELECT *, median(total) OVER (PARTITION BY aid, h) AS usual FROM filled
+), spreads AS (SELECT *, median(abs(total - usual)) OVER (PARTITION BY aid, h) AS spread FROM usuals)
+SELECT aid, strftime(make_timestamp(hour_key * 1000000), '%Y-%m-%d') AS day_time, h::INTEGER AS hour_time, total::INTEGER AS behavior_total, usual, spread
+FROM spreads WHERE abs(total - usual) > 4 * greatest(spread, 1)"""
+)
+_VALUES = ["uid", "publish_code", "view_code", "comment_code", "aid", "behavior_time"]
+RAW_TABLE_CHANGES_SQL = f"""
+WITH new_log AS (SELECT * FROM ({MERGED_LOG_SQL}) WHERE uid IS DISTINCT FROM '100001')
+SELECT coalesce(o.rowkey, n.rowkey) AS rowkey, CASE WHEN o.rowkey IS NULL THEN 'added' WHEN n.rowkey IS NULL THEN 'removed' ELSE 'changed' END AS change,
+  {", ".join(f"o.{c} AS old_{c}" for c in _VALUES)}, {", ".join(f"n.{c} AS new_{c}" for c in _VALUES)}
+FROM behavior_log o FULL JOIN new_log n ON o.rowkey = n.rowkey
+WHERE o.rowkey IS NULL OR n.rowkey IS NULL OR {" OR ".join(f"o.{c} IS DISTINCT FROM n.{c}" for c in _VALUES)}"""
+
 # Query name -> statement, for every job whose result these statements state.
 EXPECTED_SQL = {
     "scan_behavior_table": SCAN_BEHAVIOR_TABLE_SQL,
@@ -371,4 +413,9 @@ EXPECTED_SQL = {
     "user_sessions": USER_SESSIONS_SQL,
     "publisher_audience": PUBLISHER_AUDIENCE_SQL,
     "user_retention": USER_RETENTION_SQL,
+    "views_after_publish": VIEWS_AFTER_PUBLISH_SQL,
+    "similar_audiences": SIMILAR_AUDIENCES_SQL,
+    "raw_table_changes": RAW_TABLE_CHANGES_SQL,
+    "unusual_article_hours": UNUSUAL_ARTICLE_HOURS_SQL,
+    "reading_funnel": READING_FUNNEL_SQL,
 }

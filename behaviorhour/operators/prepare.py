@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from behaviorhour.functions.codes import decoded_flags
-from behaviorhour.functions.times import UTC, event_time, hour_key, hour_labels
-from behaviorhour.schema import RAW_COLUMNS
+from behaviorhour.functions.times import UTC, event_seconds, event_time, hour_key, hour_labels, hour_of
+from behaviorhour.schema import CODE_COLUMNS, RAW_COLUMNS
 
 # Reject reasons, in the order in which they are checked.
 MISSING_AID = "missing_aid"
@@ -108,6 +108,16 @@ def valid_raw_rows(raw: DataFrame, zone: str = UTC) -> DataFrame:
     return keyed.where(F.col("hour_key") != 0)
 
 
+def timed_events(raw: DataFrame, zone: str = UTC) -> DataFrame:
+    """Valid rows with their ids, event time in epoch seconds (``second``) and decoded flags."""
+    with_ids = raw.where(F.col("uid").isNotNull() & F.col("aid").isNotNull())
+    timed = with_computed(with_ids, ["rowkey", "uid", "aid", *CODE_COLUMNS], {"second": event_seconds("behavior_time", zone)})
+    flags = decoded_flags()
+    return timed.where(hour_of("second") != 0).select(
+        "rowkey", "uid", "aid", "second", *[flags[name].alias(name) for name in ("is_publish", "is_view", "is_comment")]
+    )
+
+
 def lookup_hour(events: DataFrame, key: int) -> DataFrame:
     """The valid events of one hour bucket; key 0 never matches a valid event."""
     return events.where(F.col("hour_key") == F.lit(key).cast("bigint"))

@@ -11,10 +11,11 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from behaviorhour.catalog import Tables
 from behaviorhour.functions.times import UTC
-from behaviorhour.operators import audits, behavior, reports, rollups
+from behaviorhour.operators import activity, audiences, audits, behavior, publishers, reading, reports, rollups, versions
 from behaviorhour.operators import prepare as P
 from behaviorhour.plans import erasure, hourly, layout, refresh
 from behaviorhour.schema import RAW_COLUMNS
@@ -36,6 +37,8 @@ PRODUCTION_STOP_KEY = "1772928000000"
 SAMPLE_RANGE = ("1772928000000", "1773532800000")
 # The hour starting 2026-03-05 12:00:00 UTC.
 SAMPLE_HOUR_KEY = 1772712000
+# The hours from 2026-03-05 00:00 up to 2026-03-12 00:00 UTC.
+SAMPLE_WEEK = (1772668800, 1773273600)
 # The landing table's file inside a data folder, streamed as it is.
 LANDING_FILE = "behavior_landing.parquet"
 # A zone half an hour off whole hours, where local buckets start at :30.
@@ -399,6 +402,50 @@ def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return behavior.user_retention(_events(spark, data_dir))
 
 
+def views_after_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each view with the article's latest publish before it."""
+    return reading.views_after_publish(Tables(spark, data_dir).raw())
+
+
+def reading_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per published article, who viewed it within a day and who then commented."""
+    return reading.reading_funnel(Tables(spark, data_dir).raw())
+
+
+def similar_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of articles that share at least a tenth of their readers."""
+    return audiences.similar_audiences(_events(spark, data_dir))
+
+
+def audience_overlap_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Common readers of the most viewed articles of the sample week, from stored summaries."""
+    path = fresh_dir(spark, "audiences")
+    audiences.store_audiences(_events(spark, data_dir), path)
+    return audiences.audience_overlap(spark, path, *SAMPLE_WEEK)
+
+
+def publisher_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishers scored by who comments on their articles."""
+    return publishers.publisher_rank(_events(spark, data_dir))
+
+
+def weighted_action_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thirty users of each hour, with the activity that each stands for."""
+    return activity.weighted_action_sample(user_hourly(spark, data_dir))
+
+
+def unusual_article_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which an article drew far more or less than usual at that time of day."""
+    return activity.unusual_article_hours(_events(spark, data_dir))
+
+
+def raw_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What merging the landing and dropping the crawler's rows changes in the raw table."""
+    t = Tables(spark, data_dir)
+    merged, _, _ = hourly.merge_landing(t.raw(), t.landing())
+    return versions.raw_table_changes(t.raw(), merged.where(~F.col("uid").eqNullSafe(F.lit(CRAWLER))))
+
+
 # Streams over the landing table.
 
 
