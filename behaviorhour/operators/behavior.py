@@ -22,9 +22,13 @@ def user_sessions(raw: DataFrame, idle: int = IDLE_SECONDS, zone: str = UTC) ->
     second = F.unix_seconds("event_time")
     rows = with_computed(valid_raw_rows(raw, zone), ["uid", "aid", "publish_code", "view_code", "comment_code"],
                          {"event_time": event_time("behavior_time", zone)})
-    slots = rows.groupBy("uid", F.floor(second / idle).alias("slot"), "aid").agg(
+    return sessions_of(rows.groupBy("uid", F.floor(second / idle).alias("slot"), "aid").agg(
         F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count(F.lit(1)).alias("rows"), *decoded_sums()
-    )
+    ), idle)
+
+
+def sessions_of(slots: DataFrame, idle: int = IDLE_SECONDS) -> DataFrame:
+    """The visits that are made up of actions already combined by ``uid``, ``slot`` of ``idle`` seconds and ``aid``."""
     spans = slots.groupBy("uid", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
     order = Window.partitionBy("uid").orderBy("slot")
     gap = F.unix_seconds("first") - F.unix_seconds(F.lag("last").over(order))

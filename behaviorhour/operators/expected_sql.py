@@ -353,6 +353,11 @@ UNUSUAL_ARTICLE_HOURS_SQL = _q(
 SELECT aid, strftime(make_timestamp(hour_key * 1000000), '%Y-%m-%d') AS day_time, h::INTEGER AS hour_time, total::INTEGER AS behavior_total, usual, spread
 FROM spreads WHERE abs(total - usual) > 4 * greatest(spread, 1)"""
 )
+STREAM_FIRST_REACTIONS_SQL = CURRENT_DECODED + """
+SELECT p.rowkey, p.aid, p.uid, make_timestamp(p.event_seconds * 1000000) AS publish_time,
+  make_timestamp(min(c.event_seconds) * 1000000) AS first_comment_time, count(*) AS comments
+FROM valid p JOIN valid c ON c.aid = p.aid AND c.uid <> p.uid AND c.event_seconds BETWEEN p.event_seconds AND p.event_seconds + 3600
+WHERE p.is_publish = 1 AND c.is_comment = 1 GROUP BY ALL"""
 _VALUES = ["uid", "publish_code", "view_code", "comment_code", "aid", "behavior_time"]
 RAW_TABLE_CHANGES_SQL = f"""
 WITH new_log AS (SELECT * FROM ({MERGED_LOG_SQL}) WHERE uid IS DISTINCT FROM '100001')
@@ -418,4 +423,5 @@ EXPECTED_SQL = {
     "raw_table_changes": RAW_TABLE_CHANGES_SQL,
     "unusual_article_hours": UNUSUAL_ARTICLE_HOURS_SQL,
     "reading_funnel": READING_FUNNEL_SQL,
+    "stream_first_reactions": STREAM_FIRST_REACTIONS_SQL,
 }

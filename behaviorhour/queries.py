@@ -22,6 +22,7 @@ from behaviorhour.schema import RAW_COLUMNS
 from behaviorhour.sinks.tables import ResultTable
 from behaviorhour.sources.cells import cells_to_rows
 from behaviorhour.sources.tables import key_range, read_raw_source
+from behaviorhour.streaming.behavior import ReactionSinks, SessionSinks
 from behaviorhour.streaming.landing import LandingSinks, run_landing_stream
 from behaviorhour.workspace import fresh_dir, fresh_table_name
 
@@ -29,6 +30,8 @@ logger = logging.getLogger(__name__)
 
 # The account of the crawler, the busiest user.
 CRAWLER = "100001"
+# Seconds that a delivery may arrive after its event and still count for live visits.
+LATE_BY = 7200
 # Seconds from an hour's start until late deliveries no longer count.
 LATE_AFTER = 10800
 # The production run's scan bound: row keys below this stop key.
@@ -449,10 +452,10 @@ def raw_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 # Streams over the landing table.
 
 
-def _streamed(spark: SparkSession, data_dir: str, log: DataFrame | None = None, **kwargs) -> LandingSinks:
+def _streamed(spark: SparkSession, data_dir: str, log: DataFrame | None = None, kind: type = LandingSinks, **kwargs) -> LandingSinks:
     """Results of the landing stream once it has taken in the whole landing table."""
     base = fresh_dir(spark, "landing_stream")
-    sinks = LandingSinks(f"{base}/results", **kwargs)
+    sinks = kind(f"{base}/results", **kwargs)
     sinks.initialize(spark, log)
     run_landing_stream(spark, data_dir, sinks, f"{base}/checkpoint", file_pattern=LANDING_FILE)
     return sinks
@@ -493,3 +496,13 @@ def stream_article_late_cutoff_rollup(spark: SparkSession, data_dir: str) -> Dat
     closed = _streamed(spark, data_dir, rollups=True, late_after=LATE_AFTER).article_hourly(spark)
     full = _streamed(spark, data_dir, rollups=True).article_hourly(spark)
     return audits.late_publish_changes(closed, full)
+
+
+def live_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's visits kept from the landing stream, open or finished."""
+    return _streamed(spark, data_dir, kind=SessionSinks, late_by=LATE_BY).sessions(spark)
+
+
+def stream_first_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes that someone else commented on within an hour, kept from the landing stream."""
+    return _streamed(spark, data_dir, kind=ReactionSinks).first_reactions(spark)
