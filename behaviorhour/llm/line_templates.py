@@ -16,6 +16,10 @@ from behaviorhour.llm.staging import staged, unused_name
 LEADING = 2
 #: Fixed tokens that a template needs; a line with fewer is compared as a whole.
 FIXED = 3
+#: Parts of a line behind its leading tokens, of which one may vary.
+SECTIONS = 3
+#: Tokens behind the leading ones from which a line may vary; of shorter lines, only tokens with a digit may.
+VARYING = 10
 #: Tokens from which a line is long: two documents do not share one by chance.
 LONG = 20
 VARIABLE = b"*"
@@ -28,22 +32,22 @@ def whole(line: bytes) -> bytes:
 
 
 def templates(line: bytes) -> list[bytes]:
-    """Digests of the templates that a line belongs to: one or two, or none if it is blank.
+    """Digests of the templates that a line belongs to, or none if it is blank.
 
     A line descends a tree of fixed depth: by its number of tokens, then by
-    its first tokens. Tokens with a digit are variable. Below that, either the
-    first or the second half of its other tokens stays fixed and the tokens
-    of the other half may vary, so lines that differ within one half meet in
-    a template. A line too short for that has one template, with all tokens.
+    its first tokens. Tokens with a digit are variable. Within a leaf, lines
+    are alike if all other tokens agree but for one of ``SECTIONS`` equal parts
+    of the line. So each part in turn is left out, and lines that meet without it
+    share at least two thirds of their tokens. Of shorter lines, no part may vary.
     If too few tokens are fixed, the template is the whole line, digits included.
     """
     tokens = _WITH_DIGIT.sub(VARIABLE, line).split()
-    rest = len(tokens) - LEADING
     head, tail = tokens[:LEADING], tokens[LEADING:]
-    if rest < 2 * FIXED:
+    if len(tail) < VARYING:
         forms = [(b"all", tail)]
     else:
-        forms = [(b"first", tail[: rest // 2]), (b"second", tail[rest // 2 :])]
+        cuts = [len(tail) * i // SECTIONS for i in range(SECTIONS + 1)]
+        forms = [(b"without %d" % i, tail[: cuts[i]] + tail[cuts[i + 1] :]) for i in range(SECTIONS)]
     found = [
         xxhash.xxh3_128_digest(b" ".join([b"%d" % len(tokens), form, *head, *fixed]))
         for form, fixed in forms

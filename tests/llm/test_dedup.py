@@ -106,6 +106,44 @@ def test_recurring_lines_go_from_all_documents_but_one(spark):
     assert all(row.text is None or "\n" in row.text or row.doc_id == 6 or row.gone for row in found.values())
 
 
+def test_unrelated_lines_with_the_same_opening_stay(spark):
+    lines = ["At the end of the day we left", "At the end of the road they met", "At the end of the story she smiled"]
+    rows = [(i, f"{line}\nand {line} as the others had done long before that") for i, line in enumerate(lines)]
+    assert dict(drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()) == dict(rows)
+    # A name may vary where the rest of a longer line is the same.
+    notice = "Copyright by {} of this made up test and all rights in it are reserved"
+    rows = [(i, notice.format(name)) for i, name in enumerate(["Ada", "Bo", "Cy", "Di"])]
+    found = dict(drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert found == {0: rows[0][1], 1: "", 2: "", 3: ""}
+
+
+def slow_alike(a, b, part):
+    """Whether two lines agree but for one third of what follows their first two words."""
+    a, b = a.split(), b.split()
+    rest = len(a) - 2
+    if len(a) != len(b):
+        return False
+    varying = range(2 + rest * part // 3, 2 + rest * (part + 1) // 3) if rest >= 10 else ()
+    return all(x == y or i in varying for i, (x, y) in enumerate(zip(a, b)))
+
+
+def test_lines_match_pairwise_comparison(spark):
+    draw = random.Random(12)
+    forms = [[f"w{chr(97 + f)}{chr(97 + i)}" for i in range(n)] for f, n in enumerate([5, 9, 12, 13, 18, 18])]
+    rows = []
+    for i in range(60):
+        line = list(draw.choice(forms))
+        for _ in range(draw.choice([0, 1, 2, 3])):
+            line[draw.randrange(len(line))] = draw.choice(["red", "green"])
+        rows.append((i, " ".join(line)))
+    found = dict(drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    for i, line in rows:
+        groups = [[j for j, other in rows if slow_alike(line, other, part)] for part in range(3)]
+        gone = any(len(group) >= 3 and min(group) != i for group in groups)
+        assert found[i] == ("" if gone else line)
+    assert 5 < sum(not text for text in found.values()) < 55
+
+
 def test_long_lines_go_from_the_second_document_on(spark):
     passage = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(60))
     rows = [(1, f"first\n{passage}"), (2, f"{passage}\nsecond"), (3, f"third\n{passage} and more"), (4, "a line that two documents share"),
