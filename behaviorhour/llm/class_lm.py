@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
@@ -24,12 +24,14 @@ ENDING_BYTES = 3
 #: Gatherings of class contexts from the corpus, each followed by SWEEPS of exchanges.
 ROUNDS = 3
 SWEEPS = 4
-#: Types that change class before the class counts are brought up to date.
-MOVED = 256
 #: Weight of the class model against single-word frequencies.
 CLASS_WEIGHT = 0.9
 #: Distinct words that a task counts before it passes the counts on.
 COUNTED = 400_000
+#: Occurrences of words without a type of their own that a task holds before it passes their company on.
+HELD = 100_000
+#: Marks a token whose word is looked up by a join; classes lie below it.
+JOINED = 128
 #: Tokens that are looked at together.
 SLICE = 1 << 19
 
@@ -175,29 +177,55 @@ def _gather(texts: DataFrame, types_of: np.ndarray, classes: np.ndarray, groups:
     return cells.reshape(len(classes), 2, groups)
 
 
+def _entropy(counts: np.ndarray) -> np.ndarray:
+    """``n log n``, and 0 for 0."""
+    return counts * np.log(np.maximum(counts, 1))
+
+
+def gains(company: np.ndarray, totals: np.ndarray, own: int) -> np.ndarray:
+    """By how much the log likelihood of the class bigrams grows if a type moves from its class to each other.
+
+    ``company`` has the type's neighbours by side and class, ``totals`` those
+    of all classes. The likelihood is the sum of ``n log n`` over pairs of
+    neighbouring classes, less twice that over classes.
+    """
+    used = np.flatnonzero(company)
+    n, sizes = company.sum() / 2, totals.sum(axis=1) / 2
+    near = company[used]
+    around = totals[:, used]
+    joining = (_entropy(around + near) - _entropy(around)).sum(axis=1) - 2 * (_entropy(sizes + n) - _entropy(sizes))
+    left = around[own] - near
+    leaving = (_entropy(left) - _entropy(around[own])).sum() - 2 * (_entropy(sizes[own] - n) - _entropy(sizes[own]))
+    found = joining + leaving
+    found[own] = 0
+    return found
+
+
 def exchange(contexts: np.ndarray, sizes: np.ndarray, classes: np.ndarray, groups: int) -> np.ndarray:
-    """Move types between classes while that makes the corpus more likely.
+    """Move types between classes as long as that makes the class bigrams of the corpus more likely.
 
-    A type goes to the class whose members keep the most similar company. The
-    most frequent types move first. Class 0 holds the end of a text alone.
+    Types take turns, the most frequent first. Each goes to the class where the
+    likelihood grows most, or stays if it grows nowhere. Neighbours count by
+    their classes at the time the contexts were gathered. Class 0 holds the
+    end of a text alone.
     """
     company = contexts.reshape(len(classes), -1)
     classes = classes.copy()
     order = np.argsort(-sizes[1:], kind="stable") + 1
+    order = order[company[order].any(axis=1)]
     totals = np.zeros((groups, company.shape[1]))
     np.add.at(totals, classes, company)
     for _ in range(SWEEPS):
         moved = 0
-        for at in range(0, len(order), MOVED):
-            types = order[at : at + MOVED]
-            smooth = totals + 0.1
-            likely = np.log(smooth) - np.log(smooth.sum(axis=1, keepdims=True))
-            nearest = (company[types] @ likely[1:].T).argmax(axis=1) + 1
-            changed = types[nearest != classes[types]]
-            np.subtract.at(totals, classes[changed], company[changed])
-            classes[types] = nearest
-            np.add.at(totals, classes[changed], company[changed])
-            moved += len(changed)
+        for kind in order:
+            own = classes[kind]
+            gain = gains(company[kind], totals, own)
+            best = int(gain[1:].argmax()) + 1
+            if gain[best] > 1e-9 * sizes[kind]:
+                totals[own] -= company[kind]
+                totals[best] += company[kind]
+                classes[kind] = best
+                moved += 1
         if not moved:
             break
     return classes
@@ -222,21 +250,28 @@ def learn_classes(texts: DataFrame, known: Vocabulary, groups: int) -> tuple[np.
 def _company(batches: Iterator[pa.RecordBatch], vocabulary, shared, groups: int) -> Iterator[pa.RecordBatch]:
     """For each word without a type of its own, the classes around it, as count * 2 * groups + class.
 
-    Classes behind the word are counted on from those before it.
+    Classes behind the word are counted on from those before it. A word comes
+    again with each part of the corpus that a task passes on.
     """
     known: Vocabulary = vocabulary.value
     classes = shared.value
     size, width = len(known.places), 2 * groups
-    cells = np.zeros((size - known.own) * width, np.int32)
+    names = pa.array(list(known.places)[known.own :], pa.binary())
+    cells: list[np.ndarray] = []
     rare: dict[bytes, list[int]] = {}
     held = 0
 
-    def passed_on() -> pa.RecordBatch:
-        found = pa.RecordBatch.from_arrays(
+    def passed_on() -> Iterator[pa.RecordBatch]:
+        distinct, counts = np.unique(np.concatenate([*cells, np.zeros(0, np.int64)]), return_counts=True)
+        words, begin = np.unique(distinct // width, return_index=True)
+        ends = pa.array(np.append(begin, len(distinct)), pa.int32())
+        company = pa.ListArray.from_arrays(ends, pa.array(counts * width + distinct % width, pa.int64()))
+        yield pa.RecordBatch.from_arrays([names.take(pa.array(words, pa.int64())), company], names=["word", "company"])
+        yield pa.RecordBatch.from_arrays(
             [pa.array(list(rare), pa.binary()), pa.array(list(rare.values()), pa.list_(pa.int64()))], names=["word", "company"]
         )
         rare.clear()
-        return found
+        cells.clear()
 
     for batch in batches:
         for at in range(0, batch.num_rows, 256):
@@ -247,43 +282,50 @@ def _company(batches: Iterator[pa.RecordBatch], vocabulary, shared, groups: int)
             before, behind = np.where(places > 0, around[places - 1], classes[size + END]), groups + around[places + 1]
             seen = codes[places] < size
             rows = (codes[places[seen]].astype(np.int64) - known.own) * width
-            distinct, counts = np.unique(np.concatenate((rows + before[seen], rows + behind[seen])), return_counts=True)
-            cells[distinct] += counts.astype(np.int32)
+            cells += [rows + before[seen], rows + behind[seen]]
             words = (word for row in batch.column(1)[at : at + 256].to_pylist() for word in row)
             for word, left, right in zip(words, (width + before[~seen]).tolist(), (width + behind[~seen]).tolist()):
                 rare.setdefault(word, []).extend((left, right))
-            held += len(places) - int(seen.sum())
-            if held > COUNTED:
-                yield passed_on()
+            held += len(places)
+            if held > HELD:
+                yield from passed_on()
                 held = 0
-    yield passed_on()
-    words = list(known.places)[known.own :]
-    for low in range(0, len(words), 10_000):
-        part = cells[low * width : (low + 10_000) * width].reshape(-1, width)
-        row, cell = np.nonzero(part)
-        ends = np.concatenate(([0], np.cumsum(np.bincount(row, minlength=len(part))))).astype(np.int32)
-        company = pa.ListArray.from_arrays(pa.array(ends), pa.array(part[row, cell].astype(np.int64) * width + cell))
-        found = pa.RecordBatch.from_arrays([pa.array(words[low : low + 10_000], pa.binary()), company], names=["word", "company"])
-        yield found.filter(pa.array(np.diff(ends) > 0))
+    yield from passed_on()
 
 
 def _assign(batches: Iterator[pa.RecordBatch], vocabulary, shared) -> Iterator[pa.RecordBatch]:
-    """Give each word the class that keeps the most similar company."""
+    """Give each word the class that keeps the most similar company; all rows of a word follow each other."""
     places, likely = vocabulary.value.places, shared.value
     width = likely.shape[1]
-    for batch in batches:
-        lists = batch.column(1)
-        packed = lists.flatten().to_numpy()
-        rows = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy())
-        company = np.bincount(rows * width + packed % width, packed // width, batch.num_rows * width).reshape(-1, width)
+
+    def chosen(words: list[bytes], company: np.ndarray) -> pa.RecordBatch:
         nearest = (company @ likely[1:].T).argmax(axis=1) + 1
         counts = company[:, : width // 2].sum(axis=1).astype(np.int64)
-        at = [places.get(word, -1) for word in batch.column(0).to_pylist()]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(at, pa.int32()), pa.array(nearest, pa.int32()), pa.array(counts)],
+        return pa.RecordBatch.from_arrays(
+            [pa.array(words, pa.binary()), pa.array([places.get(w, -1) for w in words], pa.int32()), pa.array(nearest, pa.int32()), pa.array(counts)],
             names=["word", "place", "class", "n"],
         )
 
+    last, held = None, np.zeros(width)
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        words, lists = batch.column(0).to_pylist(), batch.column(1)
+        begins = [i for i, word in enumerate(words) if not i or word != words[i - 1]]
+        group = np.zeros(len(words), np.int64)
+        group[begins[1:]] = 1
+        packed = lists.flatten().to_numpy()
+        rows = np.repeat(np.cumsum(group), lists.value_lengths().to_numpy())
+        company = np.bincount(rows * width + packed % width, packed // width, len(begins) * width).reshape(-1, width)
+        if last == words[0]:
+            company[0] += held
+        elif last is not None:
+            yield chosen([last], held[None])
+        yield chosen([words[i] for i in begins[:-1]], company[:-1])
+        last, held = words[-1], company[-1]
+    if last is not None:
+        yield chosen([last], held[None])
+
 
 def assign_words(texts: DataFrame, vocabulary, classes: np.ndarray, company: np.ndarray) -> DataFrame:
     """The class and count of every training word without a type of its own, by the company it keeps."""
@@ -292,9 +334,10 @@ def assign_words(texts: DataFrame, vocabulary, classes: np.ndarray, company: np.
     around = context.broadcast(classes[known.types_of()])
     smooth = company + 0.1
     likely = context.broadcast(np.log(smooth) - np.log(smooth.sum(axis=1, keepdims=True)))
+    # A word's counts are added up row by row, so no row grows with the corpus.
     found = (
         texts.mapInArrow(lambda batches: _company(batches, vocabulary, around, groups), "word binary, company array<long>")
-        .groupBy("word").agg(F.flatten(F.collect_list("company")).alias("company"))
+        .repartition("word").sortWithinPartitions("word")
     )
     return staged(
         found.mapInArrow(lambda batches: _assign(batches, vocabulary, likely), "word binary, place int, class int, n long"),
@@ -302,45 +345,45 @@ def assign_words(texts: DataFrame, vocabulary, classes: np.ndarray, company: np.
     )
 
 
-@dataclass(frozen=True)
-class ClassModel:
-    """Classes and counts by code, tokens and distinct words by class, and chances of classes behind classes."""
+def _sketch(batches: Iterator[pa.RecordBatch], shared, size: int) -> Iterator[pa.RecordBatch]:
+    """Turn codes into classes of one byte each; those of words that are looked up by a join are marked."""
+    classes = shared.value
+    for batch in batches:
+        found = []
+        for codes in batch.column("codes"):
+            at = np.frombuffer(codes.as_py(), np.uint32)
+            marked = classes[at] + JOINED * ((at >= size) & (at != size + END))
+            found.append(marked.astype(np.uint8).tobytes())
+        yield batch.drop_columns(["codes"]).append_column("classes", pa.array(found, pa.binary()))
 
-    known: int
-    classes: np.ndarray
-    counts: np.ndarray
-    sizes: np.ndarray
-    total: int
-    transitions: np.ndarray | None = None
-
-    def read(self, codes: bytes, rare: list[dict] | None) -> tuple[np.ndarray, np.ndarray]:
-        """Classes and training counts of a text's tokens; an unseen word has the class of its ending."""
-        at = np.frombuffer(codes, np.uint32)
-        classes, counts = self.classes[at], self.counts[at]
-        if rare:
-            places = np.flatnonzero(at[:-1] >= self.known)
-            own = np.array([-1 if word["class"] is None else word["class"] for word in rare])
-            classes[places] = np.where(own < 0, classes[places], own)
-            counts[places] = [word["n"] or 0 for word in rare]
-        return classes, counts
-
-
-def _follow(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
+
+def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put the classes that the join found in their places; an unseen word keeps that of its ending."""
+    for batch in batches:
+        settled = []
+        for classes, found in zip(batch.column("classes"), batch.column("found")):
+            row = np.frombuffer(classes.as_py(), np.uint8) % JOINED
+            if found.is_valid:
+                places = np.flatnonzero(np.frombuffer(classes.as_py(), np.uint8) >= JOINED)
+                own = np.array([-1 if c is None else c for c in found.as_py()])
+                row[places] = np.where(own < 0, row[places], own)
+            settled.append(row.tobytes())
+        yield batch.drop_columns(["classes", "found"]).append_column("classes", pa.array(settled, pa.binary()))
+
+
+def _follow(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.RecordBatch]:
     """Count how often each class follows each other."""
-    model: ClassModel = shared.value
-    groups = len(model.sizes)
     pairs = np.zeros(groups * groups, np.int64)
     for batch in batches:
-        for codes, rare in zip(batch.column(0), batch.column(1)):
-            classes, _ = model.read(codes.as_py(), rare.as_py())
+        for text in batch.column(0):
+            classes = np.frombuffer(text.as_py(), np.uint8).astype(np.int64)
             pairs += np.bincount(np.concatenate(([END], classes[:-1])) * groups + classes, minlength=groups * groups)
     yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(pairs))), pa.array(pairs)], names=["cell", "n"])
 
 
-def learn_transitions(texts: DataFrame, model: ClassModel) -> np.ndarray:
+def learn_transitions(texts: DataFrame, groups: int) -> np.ndarray:
     """Chances of each class behind each other."""
-    shared, groups = texts.sparkSession.sparkContext.broadcast(model), len(model.sizes)
-    found = texts.mapInArrow(lambda batches: _follow(batches, shared), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    found = texts.mapInArrow(lambda batches: _follow(batches, groups), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
     pairs = np.zeros(groups * groups)
     for cell, n in found.collect():
         pairs[cell] = n
@@ -350,19 +393,14 @@ def learn_transitions(texts: DataFrame, model: ClassModel) -> np.ndarray:
     return (pairs + followers * overall) / (pairs.sum(axis=1, keepdims=True) + followers)
 
 
-def _score(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
-    model: ClassModel = shared.value
+def _score(batches: Iterator[pa.RecordBatch], chances: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Add up the log chances of a text's classes; ``logs`` has the words' own part."""
     for batch in batches:
         scores = []
-        for codes, rare in zip(batch.column("codes"), batch.column("found")):
-            classes, counts = model.read(codes.as_py(), rare.as_py())
-            followed = model.transitions[np.concatenate(([END], classes[:-1])), classes]
-            chances = CLASS_WEIGHT * followed / model.sizes[classes] + (1 - CLASS_WEIGHT) / model.total
-            scores.append(float(np.log10(chances * (counts + 1)).sum()))
-        kept = [batch.column(name) for name in ("doc_key", "held_out", "n_tokens", "n_known", "logs")]
-        yield pa.RecordBatch.from_arrays(
-            [*kept, pa.array(scores, pa.float64())], names=["doc_key", "held_out", "n_tokens", "n_known", "logs", "score"]
-        )
+        for text, logs in zip(batch.column("classes"), batch.column("logs").to_pylist()):
+            classes = np.frombuffer(text.as_py(), np.uint8)
+            scores.append(logs + float(chances[np.concatenate(([END], classes[:-1])), classes].sum()))
+        yield batch.drop_columns(["classes"]).append_column("score", pa.array(scores, pa.float64()))
 
 
 def score_documents(
@@ -411,7 +449,7 @@ def score_documents(
         "encoded-texts",
     )
     texts = encoded.where("NOT held_out").select("codes", "rare")
-    groups = max(2, min(classes, len(known.sizes)))
+    groups = max(2, min(classes, JOINED, len(known.sizes)))
     types, company = learn_classes(texts.select("codes"), known, groups)
     words = assign_words(texts, vocabulary, types, company)
 
@@ -419,43 +457,44 @@ def score_documents(
     joined = words.where("place >= 0").select("place", "class").toArrow()
     class_of[joined.column("place").to_numpy()] = joined.column("class").to_numpy()
     size = len(known.places)
-    count_of = np.concatenate((known.counts, [known.sizes[END]], np.zeros(len(known.sizes) - 1))).astype(np.float64)
+    count_of = np.append(known.counts, known.sizes[END])
     # Each class leaves room for one unseen word.
-    sizes = np.bincount(class_of[: size + 1], count_of[: size + 1] + 1, groups) + 1
+    sizes = np.bincount(class_of[: size + 1], count_of + 1, groups) + 1
     others = words.where("place < 0").select("word", "class", "n")
     for row in others.groupBy("class").agg(F.sum(F.col("n") + 1).alias("n")).collect():
         sizes[row["class"]] += row.n
-    model = ClassModel(size, class_of, count_of, sizes, known.tokens + known.distinct + 1)
 
     rare = (
         encoded.select("row", F.posexplode("rare").alias("at", "word")).join(others, "word", "left")
         .groupBy("row").agg(
-            F.sort_array(F.collect_list(F.struct("at", "class", "n"))).alias("found"),
+            F.sort_array(F.collect_list(F.struct("at", "class")))["class"].alias("found"),
             F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("rare_logs"),
             F.count("n").alias("rare_known"),
         )
     )
-    whole = staged(
-        encoded.drop("rare").join(rare, "row", "left").select(
-            "doc_key", "held_out", "n_tokens", "codes", "found",
-            (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-            (F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))).alias("logs"),
-        ),
-        "classed-texts",
+    shared = spark.sparkContext.broadcast(class_of)
+    figures = f"doc_key {kind}, held_out boolean, n_tokens long, n_known long, logs double"
+    sketched = encoded.select("doc_key", "held_out", "n_tokens", "n_known", "logs", "row", "codes").mapInArrow(
+        lambda batches: _sketch(batches, shared, size), f"{figures}, row long, classes binary"
     )
-    transitions = learn_transitions(whole.where("NOT held_out").select("codes", "found"), model)
-    shared = spark.sparkContext.broadcast(replace(model, transitions=transitions))
-    scored = whole.mapInArrow(
-        lambda batches: _score(batches, shared),
-        f"doc_key {kind}, held_out boolean, n_tokens long, n_known long, logs double, score double",
+    classed = sketched.join(rare, "row", "left").select(
+        "doc_key", "held_out", "n_tokens",
+        (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        (F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))).alias("logs"),
+        "classes", "found",
     )
+    whole = staged(classed.mapInArrow(_settle, f"{figures}, classes binary"), "classed-texts")
+    followed = learn_transitions(whole.where("NOT held_out").select("classes"), groups)
+    total = known.tokens + known.distinct + 1
+    chances = np.log10(CLASS_WEIGHT * followed / sizes + (1 - CLASS_WEIGHT) / total)
+    scored = whole.mapInArrow(lambda batches: _score(batches, chances), f"{figures}, score double")
     return scored.select(
         F.col("doc_key").alias(key),
         "held_out",
         "n_tokens",
         "n_known",
         F.lit(known.tokens).cast("long").alias("train_tokens"),
-        (F.col("logs") - F.col("n_tokens") * float(np.log10(model.total))).alias("base_score"),
+        (F.col("logs") - F.col("n_tokens") * float(np.log10(total))).alias("base_score"),
         "score",
         F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"),
     )

@@ -78,6 +78,44 @@ def test_rare_words_join_the_class_of_their_company(spark, monkeypatch, known):
     assert found[100].score > found[101].score + 1
 
 
+def likelihood(text, classes, around):
+    """Log likelihood of class bigrams, counted pair by pair; neighbours have the classes ``around``."""
+    pairs, sizes = Counter(), Counter()
+    for i, kind in enumerate(text):
+        pairs[0, classes[kind], around[text[i - 1]]] += 1
+        pairs[1, classes[kind], around[text[(i + 1) % len(text)]]] += 1
+        sizes[classes[kind]] += 1
+    return sum(n * math.log(n) for n in pairs.values()) - 2 * sum(n * math.log(n) for n in sizes.values())
+
+
+def test_exchange_moves_types_only_where_the_likelihood_grows():
+    draw = np.random.default_rng(3)
+    groups, kinds = 4, 15
+    # Made-up text in which types 1-7 and 8-14 take turns between ends.
+    text = [0 if i % 5 == 0 else int(draw.integers(1, 8)) + 7 * (i % 2) for i in range(600)]
+    classes = np.append(0, draw.integers(1, groups, kinds - 1))
+    contexts = np.zeros((kinds, 2, groups))
+    for i, kind in enumerate(text):
+        contexts[kind, 0, classes[text[i - 1]]] += 1
+        contexts[kind, 1, classes[text[(i + 1) % len(text)]]] += 1
+    totals = np.zeros((groups, 2 * groups))
+    np.add.at(totals, classes, contexts.reshape(kinds, -1))
+    start = likelihood(text, classes, classes)
+    for kind in range(1, kinds):
+        found = class_lm.gains(contexts[kind].ravel(), totals, classes[kind])
+        for group in range(groups):
+            moved = np.where(np.arange(kinds) == kind, group, classes)
+            assert math.isclose(found[group], likelihood(text, moved, classes) - start, abs_tol=1e-6)
+    sizes = np.bincount(text, minlength=kinds)
+    better = class_lm.exchange(contexts, sizes, classes, groups)
+    assert likelihood(text, better, classes) > start and better[0] == 0
+    # No single move is left that would raise it further.
+    for kind in range(1, kinds):
+        for group in range(1, groups):
+            moved = np.where(np.arange(kinds) == kind, group, better)
+            assert likelihood(text, moved, classes) <= likelihood(text, better, classes) + 1e-6
+
+
 def test_scores_of_odd_rows(odd_docs):
     docs = odd_docs.withColumn("held_out", F.when(F.col("doc_id") > 4, True))
     found = class_lm.score_documents(docs).collect()
