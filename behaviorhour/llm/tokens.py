@@ -15,9 +15,9 @@ REMEMBERED = 700_000
 class WordEncoder(dict):
     """Encodes texts with a lower-casing tokenizer whose tokens never span white space.
 
-    Lower-casing A-Z first is harmless. A text's ids are then the ids of its
-    words in order, so each distinct word is encoded once; the encoder is the
-    table of the words it has met. A word of ASCII letters is one unit for the
+    A text's ids are the ids of its words in order, so each distinct word is
+    encoded once; the encoder is the table of the words it has met. Lower-casing A-Z
+    first is harmless, unless that would make a control token of plain text. A word of ASCII letters is one unit for the
     tokenizer and goes straight to its model. A full stop or comma behind a
     letter is a token of its own.
     """
@@ -26,6 +26,7 @@ class WordEncoder(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
+        self.controls = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.older: dict[bytes, bytes] = {}
         self.stops = {mark: self._whole(mark) for mark in (b".", b",")}
 
@@ -34,7 +35,9 @@ class WordEncoder(dict):
         if len(self) > REMEMBERED:
             self.older = dict(self)
             self.clear()
-        return b"".join(map(self.__getitem__, text.lower().split()))
+        lower = text.lower()
+        words = text if any(control in lower for control in self.controls) else lower
+        return b"".join(map(self.__getitem__, words.split()))
 
     def __missing__(self, word: bytes) -> bytes:
         ids = self.older.get(word)
@@ -42,7 +45,7 @@ class WordEncoder(dict):
             stop = self.stops.get(word[-1:], b"")
             stem = word[:-1] if stop else word
             if stem.isalpha():
-                ids = array("I", [token.id for token in self.model.tokenize(stem.decode())]).tobytes() + stop
+                ids = array("I", [token.id for token in self.model.tokenize(stem.lower().decode())]).tobytes() + stop
             else:
                 ids = self._whole(word)
         self[word] = ids

@@ -161,6 +161,11 @@ def test_packing(documents, word_tokenizer):
     assert sum(sequences.values()) >= 0.98 * 2048 * len(sequences)
 
 
+def test_control_tokens_in_plain_text(spark, word_tokenizer):
+    texts = ["<|ENDOFTEXT|> Made-Up TEXT, It's <|EndOfText|>", "an end <|endoftext|>Here THERE", "Plain TEXT. It's 12"]
+    packed_ids(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), word_tokenizer, 64)
+
+
 def test_packing_of_odd_rows(odd_docs, word_tokenizer, monkeypatch):
     monkeypatch.setattr(packing, "RANKED", 3)
     packed_ids(odd_docs, word_tokenizer, 64)
