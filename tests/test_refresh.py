@@ -142,6 +142,33 @@ def test_refresh_scans_once_and_reports_figures(spark, tables):
     assert read.value == 2 * len(ROWS)
 
 
+@pytest.mark.parametrize("stop", ["first list", "staging", "last list"])
+def test_a_backfill_stopped_at_its_start_is_made_again(spark, monkeypatch, stop):
+    store = hourly.BackfillStore(fresh_dir(spark, "backfill"))
+    assert hourly.hour_by_hour_backfill(raw_frame(spark, ROWS[:1]), store).count() == 2
+    write, lists = hourly.BackfillStore._write_hours, []
+
+    def stopping(self, hours):
+        lists.append(hours)
+        if stop == ("first list", "last list")[len(lists) - 1]:
+            raise RuntimeError("stopped")
+        write(self, hours)
+
+    def stopped(rows):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(hourly.BackfillStore, "_write_hours", stopping)
+        if stop == "staging":
+            patch.setattr(hourly, "commit_rows", stopped)
+        hourly.hour_by_hour_backfill(raw_frame(spark, ROWS), store)
+    if stop == "first list":
+        # Nothing was touched yet: the earlier run is still complete.
+        assert store.left(spark) == []
+    else:
+        assert bag(hourly.hour_by_hour_backfill(raw_frame(spark, ROWS), store, resume=True)) == RESULT
+
+
 def test_backfill_resumes_without_reading_again(spark):
     raw = raw_frame(spark, ROWS)
     store = hourly.BackfillStore(fresh_dir(spark, "backfill"))
