@@ -85,8 +85,8 @@ class Vocabulary:
 
 def learn_vocabulary(counts: DataFrame, texts: int) -> Vocabulary:
     """Collect the bounded part of the word counts: frequent words and endings."""
-    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
-    words = [bytes(word) for word in top["word"]]
+    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toArrow()
+    words = top.column("word").to_pylist()
     own = min(OWN_TYPES, len(words))
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     own_words = counts.sparkSession.createDataFrame([(bytearray(w),) for w in words[:own]], "word binary")
@@ -96,7 +96,7 @@ def learn_vocabulary(counts: DataFrame, texts: int) -> Vocabulary:
         .groupBy(ending.alias("ending")).agg(F.sum("n").alias("n"), F.count("*").alias("words"))
         .orderBy(F.desc("n"), "ending").limit(ENDINGS).collect()
     )
-    frequent = top["n"].to_numpy(np.int64)
+    frequent = top.column("n").to_numpy().astype(np.int64)
     sizes = np.concatenate(([texts], frequent[:own], [g.n for g in groups], [0])).astype(np.int64)
     kinds = np.concatenate((np.ones(own + 1), [g.words for g in groups], [0])).astype(np.int64)
     tokens, distinct = totals[0] + texts, totals[1] + (texts > 0)
