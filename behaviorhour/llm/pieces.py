@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
 #: Added to a piece's rank before its chance is taken as the reciprocal.
 FLAT = 10
-#: Longest run that one lattice spans; longer runs without blanks are cut there.
+#: Steps that are taken for many units at once; what is longer goes on alone. No piece may be longer.
 SPAN = 48
+#: No piece has a blank after another character, or a line feed.
+UNIT = re.compile(" +[^ \n]*|\n[^ \n]*")
 
 
 class Pieces:
@@ -36,8 +41,7 @@ class Pieces:
                 value = int(piece[1:-1], 16)
                 self.bytes[value], self.text[at] = at, bytes([value])
             elif not (model.is_control(at) or model.is_unknown(at) or model.is_unused(at)):
-                if piece == SPACE or SPACE not in piece[1:]:
-                    ranked.append((piece.replace(SPACE, " "), at))
+                ranked.append((piece.replace(SPACE, " "), at))
                 self.text[at] = piece.replace(SPACE, " ").encode()
         ranked.sort(key=lambda item: (-model.get_score(item[1]), item[1]))
         total = sum(1 / (FLAT + rank) for rank in range(size))
@@ -71,9 +75,13 @@ class Pieces:
         """The pieces of a character's UTF-8 bytes."""
         return self.bytes[list(character.encode("utf-8", "replace"))]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text that pieces stand for, without the blank put before it."""
-        return b"".join(map(self.text.__getitem__, ids))[1:].decode(errors="replace")
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The texts that lists of pieces stand for, without the blank put before each text."""
+        spelt = pa.array(self.text, pa.binary()).take(ids.flatten())
+        sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+        lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), spelt)
+        texts = pc.binary_join(lists, pa.scalar(b"", pa.binary()))
+        return pa.array([text[1:].decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
 
 @cache
@@ -82,37 +90,31 @@ def pieces(path: str) -> Pieces:
     return Pieces(path)
 
 
-def units(text: str) -> list[str | tuple[str]]:
-    """Cut a text at blanks, which are left out, and before line feeds.
-
-    What follows the first ``SPAN`` characters of a long unit comes as tuples.
-    """
-    found = text.replace("\n", " \n").split(" ")
-    if max(map(len, found)) < SPAN:
-        return found
-    return [
-        part for unit in found
-        for part in (unit[:SPAN], *((unit[at : at + SPAN],) for at in range(SPAN, len(unit), SPAN)))
-    ]
+def units(text: str) -> list[str]:
+    """Cut a text, with a blank put before it, where no piece can reach across."""
+    return UNIT.findall(" " + text)
 
 
-def written(unit: str | tuple[str]) -> str:
-    """A unit as it stands in the text, with the blank before it."""
-    if isinstance(unit, tuple):
-        return unit[0]
-    return unit if unit[:1] == "\n" else " " + unit
+def spread(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers of many ranges, one range after another."""
+    ends = np.cumsum(count)
+    return np.repeat(first - ends + count, count) + np.arange(ends[-1] if len(ends) else 0)
 
 
 @dataclass
 class Lattices:
     """All ways to cut some units into pieces.
 
-    Each character of each unit is a node. The edges from node ``n`` are
+    Each character of each unit is a node. Unit ``u`` consists of the parts
+    from ``parts[u]`` up to ``parts[u + 1]``, which are cut independently:
+    no piece reaches from one into the next. Part ``p`` has the nodes from
+    ``starts[p]`` up to ``ends[p]``. The edges from node ``n`` are
     ``first[n]`` up to ``first[n + 1]``, the longest piece first. ``share`` is
     the chance of an edge, given that the cut passes its node and ends with
-    the unit. ``piece`` is negative for a character written as several bytes.
+    the part. ``piece`` is negative for a character written as several bytes.
     """
 
+    parts: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray
@@ -122,7 +124,7 @@ class Lattices:
 
 
 def lattices(distinct: list[str], known: Pieces) -> Lattices:
-    """Build the lattices of distinct written units together, level by level."""
+    """Build the lattices of distinct units together, level by level."""
     points = np.frombuffer("".join(distinct).encode("utf-32-le", "surrogatepass"), np.uint32)
     sizes = np.fromiter(map(len, distinct), np.int64, len(distinct))
     ends = np.cumsum(sizes)
@@ -160,12 +162,43 @@ def lattices(distinct: list[str], known: Pieces) -> Lattices:
         free[sources] -= 1
         places = free[sources]
         length[places], piece[places], chance[places] = depth, codes, chances
-    # The chance to get from a node to the end of its unit, nearest nodes first.
+    # All cuts pass a node that no piece spans, so the way from there on makes no difference before it.
+    sources = np.repeat(np.arange(len(points)), degree)
+    spanned = np.bincount(sources + 1, minlength=len(points) + 1) - np.bincount(sources + length, minlength=len(points) + 1)
+    passed = np.cumsum(spanned)[:-1] == 0
+    stops = np.append(np.flatnonzero(passed), len(points))
+    left = np.repeat(stops[1:], np.diff(stops)) - np.arange(len(points))
+    # The chance to get from a node to the next such node, nearest nodes first.
     onward = np.ones(len(points) + 1)
-    order = np.argsort(left.astype(np.uint16), kind="stable")
-    for nodes in np.split(order, np.cumsum(np.bincount(left)[1:])[:-1]):
-        edges = np.repeat(first[nodes] - np.concatenate(([0], np.cumsum(degree[nodes])[:-1])), degree[nodes]) + np.arange(degree[nodes].sum())
+    order = np.argsort(np.minimum(left, SPAN + 1).astype(np.uint8), kind="stable")
+    for nodes in np.split(order, np.cumsum(np.bincount(np.minimum(left, SPAN + 1), minlength=SPAN + 2)[1:-1])):
+        if not len(nodes) or left[nodes[0]] > SPAN:
+            continue
+        edges = spread(first[nodes], degree[nodes])
         targets = np.repeat(nodes, degree[nodes]) + length[edges]
-        chance[edges] *= np.where(length[edges] == np.repeat(left[nodes], degree[nodes]), 1.0, onward[targets])
-        onward[nodes] = np.add.reduceat(chance[edges], np.concatenate(([0], np.cumsum(degree[nodes])[:-1])))
-    return Lattices(ends - sizes, ends, first, length, piece, chance / np.repeat(onward[:-1], degree))
+        chance[edges] *= np.where(length[edges] == left[nodes[0]], 1.0, onward[targets])
+        onward[nodes] = np.add.reduceat(chance[edges], np.cumsum(degree[nodes]) - degree[nodes])
+    chance /= np.repeat(onward[:-1], degree)
+    _carry_on(np.flatnonzero(left > SPAN)[::-1], left, first, length, chance, onward)
+    # Short units stay whole, as many small parts take longer.
+    heads = passed & np.repeat(sizes > SPAN, sizes)
+    heads[ends - sizes] = True
+    starts = np.append(np.flatnonzero(heads), len(points))
+    return Lattices(np.searchsorted(starts, np.append(0, ends)), starts[:-1], starts[1:], first, length, piece, chance)
+
+
+def _carry_on(nodes: np.ndarray, left: np.ndarray, first: np.ndarray, length: np.ndarray, chance: np.ndarray, onward: np.ndarray) -> None:
+    """Turn the chances of edges into shares at nodes far from the next stop, the last node first.
+
+    Only ratios between neighbouring nodes are kept, as the chances
+    themselves vanish over thousands of characters.
+    """
+    longest = int(length.max(initial=0))
+    for node in nodes.tolist():
+        if left[node] == SPAN + 1:
+            ahead = onward[node + 1 : node + 1 + longest].tolist()
+        edges = slice(first[node], first[node + 1])
+        ways = [part * ahead[size - 1] for part, size in zip(chance[edges].tolist(), length[edges].tolist())]
+        total = sum(ways)
+        chance[edges] = [way / total for way in ways]
+        ahead = [1.0, *(other / total for other in ahead[:-1])]

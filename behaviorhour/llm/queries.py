@@ -63,9 +63,11 @@ def link_near_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def sample_text_segmentations(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Two distinct sampled ways to cut each document into SentencePiece pieces."""
+    """Two distinct sampled ways to cut each document into SentencePiece pieces, with the digest of the text read back from them."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return segmentations.sample_segmentations(_table(spark, sf_dir, "documents"), model)
+    found = segmentations.sample_segmentations(_table(spark, sf_dir, "documents"), model)
+    restored = segmentations.decode_pieces(found.withColumn("ids", F.col("pieces")), model, "ids")
+    return restored.withColumn("text_sha256", F.sha2("text", 256)).drop("text")
 
 
 def scan_document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,12 +6,11 @@ from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from behaviorhour.llm.pieces import Lattices, Pieces, lattices, pieces, units, written
+from behaviorhour.llm.pieces import SPAN, Lattices, Pieces, lattices, pieces, spread, units
 
 #: Characters of text that are searched together.
 TOGETHER = 1 << 22
@@ -41,22 +40,42 @@ def _drawn(grid: Lattices, nodes: np.ndarray, chances: np.ndarray) -> np.ndarray
 
 
 def _walk(grid: Lattices, nodes: np.ndarray, ends: np.ndarray, seeds: np.ndarray, counters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Cut the rest of each unit at random: edges in order, and their number for each unit."""
+    """Cut the rest of each part at random: edges in order, and their number for each part."""
     steps, active, nodes = [], np.flatnonzero(nodes < ends), nodes.copy()
     taken = np.zeros(len(nodes), np.int64)
-    while len(active):
+    while len(active) and len(steps) < SPAN:
         edges = _drawn(grid, nodes[active], _random(seeds[active], counters[active] + taken[active]))
         steps.append((active, edges))
         nodes[active] += grid.length[edges]
         taken[active] += 1
         active = active[nodes[active] < ends[active]]
+    alone = {part: _walk_alone(grid, int(nodes[part]), int(ends[part]), seeds[part], counters[part] + SPAN) for part in active.tolist()}
+    for part, edges in alone.items():
+        taken[part] += len(edges)
     begins = np.cumsum(taken) - taken
     path = np.empty(int(taken.sum()), np.int64)
     for step, (active, edges) in enumerate(steps):
         path[begins[active] + step] = edges
+    for part, edges in alone.items():
+        path[begins[part] + SPAN : begins[part] + taken[part]] = edges
     return path, taken
 
 
+def _walk_alone(grid: Lattices, node: int, end: int, seed: np.uint64, counter: int) -> list[int]:
+    """Cut the rest of one long part at random."""
+    found = []
+    for rest in _random(seed, counter + np.arange(end - node)).tolist():
+        if node == end:
+            break
+        edge, last = int(grid.first[node]), int(grid.first[node + 1]) - 1
+        while edge < last and rest > grid.share[edge]:
+            rest -= grid.share[edge]
+            edge += 1
+        found.append(edge)
+        node += int(grid.length[edge])
+    return found
+
+
 class _Search:
     """Perturbed best-first search over the cuts of one text.
 
@@ -80,7 +99,7 @@ class _Search:
     def add(self, path: np.ndarray, marks: np.ndarray, since: int = 0, settled: list[int] | None = None) -> None:
         """Take in the best cut of a branch that leaves an earlier path at step ``since``.
 
-        ``marks`` has the number of steps up to the end of each unit.
+        ``marks`` has the number of steps up to the end of each part.
         """
         shares = self.grid.share[path]
         logs = np.log(shares)
@@ -131,10 +150,12 @@ def sample(texts: list[str], seeds: np.ndarray, samples: int, known: Pieces) ->
     sizes = np.fromiter(map(len, cut), np.int64, len(cut))
     distinct = dict.fromkeys(chain.from_iterable(cut))
     places = dict(zip(distinct, range(len(distinct))))
-    grid = lattices(list(map(written, distinct)), known)
+    grid = lattices(list(distinct), known)
     all_units = np.fromiter(map(places.__getitem__, chain.from_iterable(cut)), np.int64, int(sizes.sum()))
-    searches, borders = [], np.cumsum(sizes)[:-1]
-    for seed, own in zip(seeds, np.split(all_units, borders)):
+    counts = grid.parts[all_units + 1] - grid.parts[all_units]
+    borders = np.cumsum(counts)[np.cumsum(sizes)[:-1] - 1]
+    searches = []
+    for seed, own in zip(seeds, np.split(spread(grid.parts[all_units], counts), borders)):
         searches.append(_Search(grid, int(seed), grid.starts[own], grid.ends[own]))
 
     # Each round walks the texts' new paths together, from where they leave earlier ones.
@@ -145,11 +166,11 @@ def sample(texts: list[str], seeds: np.ndarray, samples: int, known: Pieces) ->
             for search in searches:
                 if (best := search.descend()) is not None:
                     edge, settled = search.leave(*best)
-                    unit = int(np.searchsorted(search.marks[best[0]], best[1], side="right"))
-                    fresh.append((search, best, edge, settled, unit))
+                    part = int(np.searchsorted(search.marks[best[0]], best[1], side="right"))
+                    fresh.append((search, best, edge, settled, part))
         if not fresh:
             break
-        nodes = [search.nodes[unit:] for search, _, _, _, unit in fresh]
+        nodes = [search.nodes[part:] for search, _, _, _, part in fresh]
         counts = np.fromiter(map(len, nodes), np.int64, len(nodes))
         nodes = np.concatenate(nodes)
         heads = np.cumsum(counts) - counts
@@ -157,18 +178,20 @@ def sample(texts: list[str], seeds: np.ndarray, samples: int, known: Pieces) ->
             if best:
                 node = int(np.searchsorted(grid.first, edge, side="right")) - 1
                 nodes[head] = node + grid.length[edge]
-        ends = np.concatenate([search.ends[unit:] for search, _, _, _, unit in fresh])
-        number = np.concatenate([np.arange(unit, len(search.nodes)) for search, _, _, _, unit in fresh])
+        ends = np.concatenate([search.ends[part:] for search, _, _, _, part in fresh])
+        # No part takes more steps than it has characters.
+        counters = np.cumsum(ends - nodes) - (ends - nodes)
+        counters -= np.repeat(counters[heads], counts)
         own_seeds = np.repeat(np.fromiter((search.random.integers(1 << 63) for search, *_ in fresh), np.uint64, len(fresh)), counts)
-        path, taken = _walk(grid, nodes, ends, own_seeds, number * 64)
+        path, taken = _walk(grid, nodes, ends, own_seeds, counters)
         steps = np.concatenate(([0], np.cumsum(taken)))
-        for head, count, (search, best, edge, settled, unit) in zip(heads, counts, fresh):
+        for head, count, (search, best, edge, settled, part) in zip(heads, counts, fresh):
             tail = path[steps[head] : steps[head + count]]
             marks = steps[head + 1 : head + count + 1] - steps[head]
             if best:
                 parent, step = best
                 tail = np.concatenate((search.paths[parent][:step], [edge], tail))
-                marks = np.concatenate((search.marks[parent][:unit], marks + step + 1))
+                marks = np.concatenate((search.marks[parent][:part], marks + step + 1))
             search.add(tail, marks, best[1] if best else 0, settled)
 
     found = []
@@ -234,11 +257,10 @@ def sample_segmentations(
 
 
 def decode_pieces(segmented: DataFrame, model: str, column: str = "pieces", text: str = "text") -> DataFrame:
-    """Replace a column of piece ids by the text that they stand for."""
+    """Replace a column of piece ids by the text that they stand for; null becomes an empty text."""
 
-    @F.pandas_udf("string")
-    def decoded(ids: pd.Series) -> pd.Series:
-        known = pieces(model)
-        return ids.map(known.decode)
+    @F.arrow_udf("string")
+    def decoded(ids: pa.Array) -> pa.Array:
+        return pieces(model).decode(ids)
 
     return segmented.withColumn(text, decoded(F.col(column))).drop(column)

@@ -7,11 +7,14 @@ from array import array
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from behaviorhour.llm import class_lm, cutting_stock, packing
+from behaviorhour.llm import class_lm, cutting_stock, packing, segmentations
+from behaviorhour.llm import pieces as pieces_module
 from behaviorhour.llm.chat import Template, format_conversations, read_back
 from behaviorhour.llm.language_id import UNKNOWN, identify_languages, learn_profiles
 from behaviorhour.llm.pieces import pieces
@@ -184,6 +187,62 @@ def test_samples_follow_their_chances(piece_model):
         assert abs(first[cut] / runs - chance) < 0.03 and abs(second[cut] / runs - after) < 0.04
 
 
+def every_cut(text, chances):
+    """All ways to cut a text into known pieces, with the product of their chances."""
+    if not text:
+        return {(): 1.0}
+    return {
+        (piece, *rest): chance * onward
+        for piece, chance in chances.items() if text.startswith(piece)
+        for rest, onward in every_cut(text[len(piece):], chances).items()
+    }
+
+
+@pytest.mark.parametrize("text", ["then", "if x:\n    y", "东京大学的学生", "  a", "https://a.org"])
+@pytest.mark.parametrize("span", [6, 48])
+def test_samples_match_a_full_enumeration(text, span, piece_model, monkeypatch):
+    for module in (pieces_module, segmentations):
+        monkeypatch.setattr(module, "SPAN", span)
+    known = pieces(piece_model)
+    model = SentencePieceProcessor(model_file=piece_model)
+    ranked = sorted(
+        (i for i in range(model.vocab_size()) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))),
+        key=lambda i: (-model.get_score(i), i),
+    )
+    total = sum(1 / (10 + rank) for rank in range(model.vocab_size()))
+    chances, ids = {}, {}
+    for rank, i in enumerate(ranked):
+        piece = model.id_to_piece(i).replace("▁", " ")
+        if piece in " " + text:
+            chances[piece], ids[piece] = 1 / (10 + rank) / total, [i]
+    for char in set(text) - set(chances):
+        chances[char], ids[char] = known.byte_chance ** len(char.encode()), known.spelling(char).tolist()
+    cuts = every_cut(" " + text, chances)
+    whole = sum(cuts.values())
+    runs = 300
+    found = sample([text] * runs, np.arange(runs, dtype=np.uint64) * np.uint64(7919), 3, known)
+    expected = {tuple(i for piece in cut for i in ids[piece]): chance / whole for cut, chance in cuts.items()}
+    for samples in found:
+        assert len({tuple(cut) for cut, _, _ in samples}) == len(samples) == min(3, len(cuts))
+        for cut, log, inclusion in samples:
+            assert math.isclose(math.exp(log), expected[tuple(cut)], rel_tol=1e-6)
+            assert inclusion <= 0
+    # Each sample weighed by its chance over its inclusion chance gives an unbiased total of 1.
+    totals = [sum(math.exp(log - inclusion) for _, log, inclusion in samples) for samples in found]
+    assert abs(np.mean(totals) - 1) < 5 * np.std(totals) / math.sqrt(runs) + 1e-9
+
+
+def test_long_runs_have_one_lattice(piece_model):
+    """Over thousands of characters without a blank, pieces keep the chances that they have anywhere."""
+    known = pieces(piece_model)
+    texts = ["x" * 5000, "东京大学的学生" * 900, "\U0001F9FF" * 400, " " * 3000]
+    for text, cuts in zip(texts, sample(texts, np.arange(4, dtype=np.uint64), 2, known)):
+        assert len({tuple(ids) for ids, _, _ in cuts}) == len(cuts) >= 1
+        assert all(np.isfinite(log) and inclusion <= 0 for _, log, inclusion in cuts)
+        lists = pa.array([ids for ids, _, _ in cuts], pa.list_(pa.int32()))
+        assert known.decode(lists).to_pylist() == [text] * len(cuts)
+
+
 def test_segmentations_decode_to_their_texts(odd_docs, piece_model):
     found = sample_segmentations(odd_docs, piece_model, samples=3)
     again = sample_segmentations(odd_docs.repartition(3), piece_model, samples=3)
