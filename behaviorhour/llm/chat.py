@@ -105,52 +105,62 @@ def format_conversations(
 
 
 class _Reader:
-    """What is known of one conversation while its turns pass by."""
-
-    def __init__(self, key):
-        self.key = key
+    """Reads one conversation from its text, which arrives piece by piece."""
+
+    def __init__(self, template: Template):
+        opening, says, closing = map(re.escape, template.other)
+        openings = "|".join(re.escape(turn.opening) for turn in template.turns.values())
+        closings = "|".join(re.escape(turn.closing) for turn in template.turns.values())
+        # Marks inside texts are broken, so the next closing mark ends the turn.
+        self.turn = re.compile(rf"(?s)(?P<opening>{openings}|{opening}(?P<name>.*?){says})(?P<text>.*?)(?:{closings}|{closing})")
+        self.roles = {turn.opening: role for role, turn in template.turns.items()}
+        self.last = template.last
+        self.begin(None)
+
+    def begin(self, key) -> None:
+        self.key, self.role, self.rest = key, START, ""
         self.turns = self.characters = self.loss_characters = 0
-        self.in_order, self.role = True, START
+        self.in_order = True
         self.said, self.learnt = hashlib.sha256(), hashlib.sha256()
 
-    def read(self, segments: list[dict], in_order: bool, pattern: re.Pattern, roles: Mapping[str, str]) -> None:
+    def read(self, segments: list[dict], in_order: bool) -> None:
+        """Take in more text, and read the turns that it completes."""
         written = "".join(segment["text"] for segment in segments)
-        found = pattern.fullmatch(written)
-        opening, name, text = found["opening"], found["name"], unescaped(found["text"])
-        self.role = roles[opening] if name is None else unescaped(name)
-        self.said.update(f"{self.role}\n{text}\n".encode())
         learnt = "".join(unescaped(segment["text"]) for segment in segments if segment["loss"])
         self.learnt.update(learnt.encode())
-        self.turns += 1
         self.characters += len(written)
         self.loss_characters += len(learnt)
         self.in_order &= in_order
-
-    def summary(self, last: tuple[str, ...]) -> tuple:
+        self.rest += written
+        at = 0
+        while found := self.turn.match(self.rest, at):
+            self.role = self.roles[found["opening"]] if found["name"] is None else unescaped(found["name"])
+            self.said.update(f"{self.role}\n{unescaped(found['text'])}\n".encode())
+            self.turns += 1
+            at = found.end()
+        self.rest = self.rest[at:]
+
+    def summary(self) -> tuple:
+        if self.rest:
+            raise ValueError(f"conversation {self.key}: {len(self.rest)} characters at the end are no turn of the template")
         return (self.key, self.turns, self.said.hexdigest(), self.loss_characters, self.learnt.hexdigest(),
-                self.characters, self.in_order and self.role in last)
+                self.characters, self.in_order and self.role in self.last)
 
 
 def _read(batches: Iterator[pa.RecordBatch], template: Template, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    opening, says, closing = map(re.escape, template.other)
-    openings = "|".join(re.escape(turn.opening) for turn in template.turns.values())
-    closings = "|".join(re.escape(turn.closing) for turn in template.turns.values())
-    pattern = re.compile(
-        rf"(?s)(?P<opening>{openings}|{opening}(?P<name>.*?){says})(?P<text>.*)(?:{closings}|{closing})"
-    )
-    roles = {turn.opening: role for role, turn in template.turns.items()}
-    current = None
+    reader, begun = _Reader(template), False
     for batch in batches:
         done = []
         for key, segments, in_order in zip(*(batch.column(i).to_pylist() for i in range(3))):
-            if current is None or current.key != key:
-                if current is not None:
-                    done.append(current.summary(template.last))
-                current = _Reader(key)
-            current.read(segments, in_order, pattern, roles)
+            if not begun or reader.key != key:
+                if begun:
+                    done.append(reader.summary())
+                reader.begin(key)
+                begun = True
+            reader.read(segments, in_order)
         yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in done], schema)
-    if current is not None:
-        yield pa.RecordBatch.from_pylist([dict(zip(schema.names, current.summary(template.last)))], schema)
+    if begun:
+        yield pa.RecordBatch.from_pylist([dict(zip(schema.names, reader.summary()))], schema)
 
 
 def read_back(formatted: DataFrame, template: Template, conversation: str = "conv_id") -> DataFrame:
@@ -162,8 +172,10 @@ def read_back(formatted: DataFrame, template: Template, conversation: str = "con
     escapes), ``formatted_chars`` and ``valid_order`` (whether the template's
     machine accepts the roles).
 
-    Turns stream through in order, so a conversation of any length takes the
-    memory of a few turns.
+    Turns are found by their marks in the joined text, however it is dealt over
+    rows; text that is no turn raises ``ValueError``. The text streams through
+    in order, so a conversation of any length takes the memory of a few turns.
+    An empty table gives no rows.
     """
     kind = formatted.schema[conversation].dataType
     in_turn = formatted.repartition(conversation).sortWithinPartitions(conversation, "place")

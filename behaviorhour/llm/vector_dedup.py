@@ -23,6 +23,11 @@ def _distance(a: Column, b: Column) -> Column:
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x))
 
 
+def _divided(values: Column, by: Column) -> Column:
+    """Each component divided by a number that is computed once for all of them."""
+    return F.zip_with(values, F.array_repeat(by, F.size(values)), lambda x, divisor: x / divisor)
+
+
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     flat = column.combine_chunks()
     return flat.flatten().to_numpy(zero_copy_only=False).reshape(len(flat), -1)
@@ -132,12 +137,10 @@ def near_vectors(
     values = F.col(vector).cast("array<double>")
     largest = F.array_max(F.transform(values, F.abs))
     sound = F.col(label).isNotNull() & ~F.exists(values, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & (largest > 0)
-    scaled = F.transform("scaled", lambda x: x / F.col("largest"))
     rows = staged(
-        vectors.select(F.col(key).alias("vec_key"), F.col(label).alias("label"), values.alias("scaled"), largest.alias("largest"), sound.alias("sound"))
-        .withColumn("scaled", F.when(F.col("sound"), scaled))
+        vectors.select(F.col(key).alias("vec_key"), F.col(label).alias("label"), F.when(sound, _divided(values, largest)).alias("scaled"))
         .withColumn("norm", F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda total, x: total + x * x)))
-        .select("vec_key", "label", F.transform("scaled", lambda x: x / F.col("norm")).alias("unit")),
+        .select("vec_key", "label", _divided(F.col("scaled"), F.col("norm")).alias("unit")),
         "unit-vectors",
     )
     distinct = staged(

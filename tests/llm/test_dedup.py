@@ -185,6 +185,14 @@ def test_near_vectors_equal_brute_force(spark):
     assert found.count() == len(rows) and links
 
 
+def test_near_vectors_of_repeated_keys_and_no_rows(spark):
+    rows = [(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, [0.99, 0.01], 1), (None, [0.0, 1.0], 1), (3, [0.0, 2.0], 1)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = sorted(near_vectors(vectors).collect(), key=str)
+    assert [(row.vec_id, row.n_links, row.component_id) for row in found if row.vec_id in (1, 2)] == [(1, 2, 1), (1, 2, 1), (2, 2, 1)]
+    assert len(found) == len(rows) and near_vectors(vectors.limit(0)).count() == 0
+
+
 def test_blocks_of_vectors_meet(spark, monkeypatch):
     monkeypatch.setattr("behaviorhour.llm.vector_dedup.BLOCK", 7)
     test_near_vectors_equal_brute_force(spark)

@@ -271,6 +271,12 @@ def test_chat_reads_back_what_it_wrote(spark):
         assert row.turns_sha256 == hashlib.sha256("".join(f"{role}\n{text}\n" for _, role, text in own).encode()).hexdigest()
         assert (row.loss_chars, row.loss_sha256) == (len(learnt), hashlib.sha256(learnt.encode()).hexdigest())
     assert {key for key, row in found.items() if row.valid_order} == {1, 2}
+    # The turns are found again where each conversation is one text without a trace of its rows.
+    joined = format_conversations(frame, Template()).groupBy("conv_id").agg(
+        F.lit(1).alias("place"), F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("place", "segments"))), lambda x: x.segments)).alias("segments"),
+        F.min("in_order").alias("in_order"),
+    )
+    assert {row.conv_id: row for row in read_back(joined, Template()).collect()} == found
     assert read_back(format_conversations(frame.limit(0), Template()), Template()).count() == 0
 
 
