@@ -52,12 +52,12 @@ def _events(spark: SparkSession, data_dir: str, zone: str = UTC) -> DataFrame:
     return P.valid_events(Tables(spark, data_dir).raw(), zone)
 
 
-def _tables(spark: SparkSession, label: str, by_hour: bool = False) -> tuple[ResultTable, ResultTable]:
-    """Fresh user and article result tables; ``by_hour`` partitions them by hour."""
+def _tables(spark: SparkSession, label: str, by_day: bool = False) -> tuple[ResultTable, ResultTable]:
+    """Fresh user and article result tables; ``by_day`` partitions them by day."""
     base = fresh_dir(spark, label)
     return (
-        ResultTable(fresh_table_name(f"{label}_uid_hour"), f"{base}/uid_hour", "uid", by_hour),
-        ResultTable(fresh_table_name(f"{label}_aid_hour"), f"{base}/aid_hour", "aid", by_hour),
+        ResultTable(fresh_table_name(f"{label}_uid_hour"), f"{base}/uid_hour", "uid", by_day),
+        ResultTable(fresh_table_name(f"{label}_aid_hour"), f"{base}/aid_hour", "aid", by_day),
     )
 
 
@@ -331,11 +331,11 @@ def upsert_landing_into_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _prior_tables(
-    spark: SparkSession, data_dir: str, label: str, by_hour: bool = True
+    spark: SparkSession, data_dir: str, label: str, by_day: bool = True
 ) -> tuple[ResultTable, ResultTable]:
     """Fresh result tables holding the current content of the prior result tables."""
     t = Tables(spark, data_dir)
-    users, articles = _tables(spark, label, by_hour)
+    users, articles = _tables(spark, label, by_day)
     users.create(spark)
     users.replace(t.prior_users())
     articles.create(spark)
@@ -359,7 +359,7 @@ def append_new_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two named result tables replaced from the raw table, which is given by its path."""
-    users, articles = _prior_tables(spark, data_dir, "named_refresh", by_hour=False)
+    users, articles = _prior_tables(spark, data_dir, "named_refresh", by_day=False)
     raw = read_raw_source(spark, Tables(spark, data_dir).path("behavior_log"))
     figures = refresh.refresh_tables(raw, users, articles)
     logger.info("scanned %d rows with %d hour keys", figures.scanned_rows, figures.hour_keys())
@@ -368,7 +368,7 @@ def refresh_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def erase_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawler's account erased from the raw table and both current result tables."""
-    users, articles = _prior_tables(spark, data_dir, "erase_user", by_hour=False)
+    users, articles = _prior_tables(spark, data_dir, "erase_user", by_day=False)
     return erasure.erase_user(Tables(spark, data_dir).raw(), CRAWLER, fresh_dir(spark, "kept_log"), users, articles)
 
 

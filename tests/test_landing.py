@@ -206,6 +206,19 @@ def test_upsert_and_incremental_refresh_by_hand(spark):
     assert {r["rowkey"]: r["behavior_time"][11:13] for r in merged.collect()} == {"r1": "00", "r4": "02", "r5": "00", "r9": "07"}
 
 
+def test_touched_hours_leave_other_days_alone(spark):
+    rows = [("x", 1, 0, 1, 0, day, hour) for day in ("2026-03-01", "2026-03-02", "2026-03-03") for hour in (1, 2)]
+    table, _ = _priors(spark, rows, [])
+    untouched = {file for file in table.read(spark).inputFiles() if "2026-03-03" in file}
+    new = spark.createDataFrame([("y", 2, 0, 2, 0, "2026-03-01", 1), ("y", 2, 0, 2, 0, "2026-03-04", 5)], result_schema("uid"))
+    hours = [("2026-03-01", 1), ("2026-03-02", 1), ("2026-03-02", 2), ("2026-03-04", 5), ("2026-03-05", 1)]
+    table.replace_touched_hours(spark, new, spark.createDataFrame(hours, "day_time string, hour_time int"))
+    assert bag(table.read(spark)) == bag([*new.collect(), rows[1], *rows[4:]])
+    assert untouched and untouched <= set(table.read(spark).inputFiles())
+    days = {row[0] for row in spark.sql(f"SHOW PARTITIONS {table.name}").collect()}
+    assert days == {"day_time=2026-03-01", "day_time=2026-03-03", "day_time=2026-03-04"}
+
+
 def test_append_adds_only_later_hours_and_only_once(spark):
     raw = spark.createDataFrame([(f"r{h}", "u", None, "1", None, "a", f"2026-03-01 0{h}:00:00") for h in range(5)], RAW_SCHEMA)
     users, articles = _priors(spark, [("x", 1, 0, 1, 0, "2026-03-01", 1)], [("x", 1, 0, 1, 0, "2026-03-01", 3)])
