@@ -7,8 +7,6 @@ from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
@@ -32,17 +30,14 @@ class Pieces:
     def __init__(self, path: str):
         model = SentencePieceProcessor(model_file=path)
         size = model.vocab_size()
-        self.text = [b""] * size
         self.bytes = np.zeros(256, np.int64)
         ranked: list[tuple[str, int]] = []
         for at in range(size):
             piece = model.id_to_piece(at)
             if model.is_byte(at):
-                value = int(piece[1:-1], 16)
-                self.bytes[value], self.text[at] = at, bytes([value])
+                self.bytes[int(piece[1:-1], 16)] = at
             elif not (model.is_control(at) or model.is_unknown(at) or model.is_unused(at)):
                 ranked.append((piece.replace(SPACE, " "), at))
-                self.text[at] = piece.replace(SPACE, " ").encode()
         ranked.sort(key=lambda item: (-model.get_score(item[1]), item[1]))
         total = sum(1 / (FLAT + rank) for rank in range(size))
         self.byte_chance = 1 / (FLAT + size) / total
@@ -75,13 +70,19 @@ class Pieces:
         """The pieces of a character's UTF-8 bytes."""
         return self.bytes[list(character.encode("utf-8", "replace"))]
 
-    def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The texts that lists of pieces stand for, without the blank put before each text."""
-        spelt = pa.array(self.text, pa.binary()).take(ids.flatten())
-        sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
-        lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), spelt)
-        texts = pc.binary_join(lists, pa.scalar(b"", pa.binary()))
-        return pa.array([text[1:].decode(errors="replace") for text in texts.to_pylist()], pa.string())
+
+def spellings(path: str) -> list[bytes]:
+    """What each piece of a model stands for, in UTF-8; nothing for control signs."""
+    model = SentencePieceProcessor(model_file=path)
+    found = []
+    for at in range(model.vocab_size()):
+        piece = model.id_to_piece(at)
+        if model.is_byte(at):
+            found.append(bytes([int(piece[1:-1], 16)]))
+        else:
+            silent = model.is_control(at) or model.is_unknown(at) or model.is_unused(at)
+            found.append(b"" if silent else piece.replace(SPACE, " ").encode())
+    return found
 
 
 @cache

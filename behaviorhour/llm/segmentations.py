@@ -10,10 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from behaviorhour.llm.pieces import SPAN, Lattices, Pieces, lattices, pieces, spread, units
+from behaviorhour.llm.pieces import SPAN, Lattices, Pieces, lattices, pieces, spellings, spread, units
 
 #: Characters of text that are searched together.
-TOGETHER = 1 << 22
+TOGETHER = 1 << 21
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
@@ -257,10 +257,12 @@ def sample_segmentations(
 
 
 def decode_pieces(segmented: DataFrame, model: str, column: str = "pieces", text: str = "text") -> DataFrame:
-    """Replace a column of piece ids by the text that they stand for; null becomes an empty text."""
+    """Replace a column of piece ids by the text that they stand for, without the blank put before each text.
 
-    @F.arrow_udf("string")
-    def decoded(ids: pa.Array) -> pa.Array:
-        return pieces(model).decode(ids)
-
-    return segmented.withColumn(text, decoded(F.col(column))).drop(column)
+    Null stays null. Bytes that are no UTF-8 become the replacement character.
+    """
+    # Each byte travels as one Latin-1 character, since a piece may be a part of a character.
+    table = F.split(F.lit("\u0100".join(piece.decode("latin-1") for piece in spellings(model))), "\u0100")
+    letters = F.array_join(F.transform(column, lambda piece: F.get(table, piece)), "")
+    whole = F.make_valid_utf8(F.encode(letters, "ISO-8859-1").cast("string"))
+    return segmented.withColumn(text, F.substr(whole, F.lit(2))).drop(column)

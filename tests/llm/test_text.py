@@ -7,7 +7,6 @@ from array import array
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -232,15 +231,15 @@ def test_samples_match_a_full_enumeration(text, span, piece_model, monkeypatch):
     assert abs(np.mean(totals) - 1) < 5 * np.std(totals) / math.sqrt(runs) + 1e-9
 
 
-def test_long_runs_have_one_lattice(piece_model):
+def test_long_runs_have_one_lattice(spark, piece_model):
     """Over thousands of characters without a blank, pieces keep the chances that they have anywhere."""
     known = pieces(piece_model)
     texts = ["x" * 5000, "东京大学的学生" * 900, "\U0001F9FF" * 400, " " * 3000]
     for text, cuts in zip(texts, sample(texts, np.arange(4, dtype=np.uint64), 2, known)):
         assert len({tuple(ids) for ids, _, _ in cuts}) == len(cuts) >= 1
         assert all(np.isfinite(log) and inclusion <= 0 for _, log, inclusion in cuts)
-        lists = pa.array([ids for ids, _, _ in cuts], pa.list_(pa.int32()))
-        assert known.decode(lists).to_pylist() == [text] * len(cuts)
+        rows = spark.createDataFrame([(ids.tolist(),) for ids, _, _ in cuts], "pieces array<int>")
+        assert [row.text for row in decode_pieces(rows, piece_model).collect()] == [text] * len(cuts)
 
 
 def test_segmentations_decode_to_their_texts(odd_docs, piece_model):
