@@ -108,12 +108,10 @@ class _Reader:
     """Reads one conversation from its text, which arrives piece by piece."""
 
     def __init__(self, template: Template):
-        opening, says, closing = map(re.escape, template.other)
+        opening, says, self.closing = template.other
         openings = "|".join(re.escape(turn.opening) for turn in template.turns.values())
-        closings = "|".join(re.escape(turn.closing) for turn in template.turns.values())
-        # Marks inside texts are broken, so the next closing mark ends the turn.
-        self.turn = re.compile(rf"(?s)(?P<opening>{openings}|{opening}(?P<name>.*?){says})(?P<text>.*?)(?:{closings}|{closing})")
-        self.roles = {turn.opening: role for role, turn in template.turns.items()}
+        self.opening = re.compile(rf"(?s)(?P<known>{openings})|{re.escape(opening)}(?P<name>.*?){re.escape(says)}")
+        self.known = {turn.opening: (role, turn.closing) for role, turn in template.turns.items()}
         self.last = template.last
         self.begin(None)
 
@@ -133,11 +131,16 @@ class _Reader:
         self.in_order &= in_order
         self.rest += written
         at = 0
-        while found := self.turn.match(self.rest, at):
-            self.role = self.roles[found["opening"]] if found["name"] is None else unescaped(found["name"])
-            self.said.update(f"{self.role}\n{unescaped(found['text'])}\n".encode())
+        while found := self.opening.match(self.rest, at):
+            role, closing = self.known[found["known"]] if found["known"] else (unescaped(found["name"]), self.closing)
+            # Marks inside texts are broken, so the next closing mark ends the turn.
+            end = self.rest.find(closing, found.end())
+            if end < 0:
+                break
+            self.role = role
+            self.said.update(f"{role}\n{unescaped(self.rest[found.end() : end])}\n".encode())
             self.turns += 1
-            at = found.end()
+            at = end + len(closing)
         self.rest = self.rest[at:]
 
     def summary(self) -> tuple:
