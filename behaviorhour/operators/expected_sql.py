@@ -367,6 +367,28 @@ FROM behavior_log o FULL JOIN new_log n ON o.rowkey = n.rowkey
 WHERE o.rowkey IS NULL OR n.rowkey IS NULL OR {" OR ".join(f"o.{c} IS DISTINCT FROM n.{c}" for c in _VALUES)}"""
 
 # Query name -> statement, for every job whose result these statements state.
+# The per-article table is computed anew for every batch; equal neighbours then form a run.
+_AS_OF = CURRENT_DELIVERIES.replace("SELECT * FROM behavior_landing\n  WHERE", "SELECT l.*, b.batch FROM behavior_landing l JOIN batches b ON l.batch_id <= b.batch\n  WHERE")
+ARTICLE_HOUR_HISTORY_SQL = (
+    DECODED_TEMPLATE.format(
+        prelude="batches AS (SELECT DISTINCT batch_id AS batch FROM behavior_landing),"
+        + _AS_OF.replace("PARTITION BY rowkey", "PARTITION BY batch, rowkey").replace("SELECT rowkey, uid", "SELECT batch, rowkey, uid"),
+        # The batch travels in front of the row key through the shared statement.
+        source="(SELECT * REPLACE ({'batch': batch, 'rowkey': rowkey} AS rowkey) FROM current_rows)",
+        local_seconds=UTC_SECONDS,
+        bucket_start=UTC_BUCKET_START,
+    )
+    + """, numbered AS (SELECT batch, row_number() OVER (ORDER BY batch) AS n, lead(batch) OVER (ORDER BY batch) AS next_batch FROM batches
+), states AS (SELECT aid, (max(is_publish) + sum(is_view + is_comment))::INTEGER AS behavior_total, max(is_publish)::INTEGER AS behavior_publish,
+  sum(is_view)::INTEGER AS behavior_view, sum(is_comment)::INTEGER AS behavior_comment, day_time, hour_time, rowkey.batch AS batch
+  FROM labelled GROUP BY ALL
+), islands AS (SELECT *, n - row_number() OVER (PARTITION BY aid, day_time, hour_time, behavior_publish, behavior_view, behavior_comment ORDER BY batch) AS island
+  FROM states JOIN numbered USING (batch))
+SELECT aid, behavior_total, behavior_publish, behavior_view, behavior_comment, day_time, hour_time,
+  min(batch) AS first_batch, arg_max({'next': next_batch}, batch).next - 1 AS last_batch
+FROM islands GROUP BY aid, behavior_total, behavior_publish, behavior_view, behavior_comment, day_time, hour_time, island"""
+)
+
 EXPECTED_SQL = {
     "scan_behavior_table": SCAN_BEHAVIOR_TABLE_SQL,
     "scan_rowkey_range": SCAN_ROWKEY_RANGE_SQL,
@@ -421,6 +443,7 @@ EXPECTED_SQL = {
     "views_after_publish": VIEWS_AFTER_PUBLISH_SQL,
     "similar_audiences": SIMILAR_AUDIENCES_SQL,
     "raw_table_changes": RAW_TABLE_CHANGES_SQL,
+    "article_hour_history": ARTICLE_HOUR_HISTORY_SQL,
     "unusual_article_hours": UNUSUAL_ARTICLE_HOURS_SQL,
     "reading_funnel": READING_FUNNEL_SQL,
     "stream_first_reactions": STREAM_FIRST_REACTIONS_SQL,

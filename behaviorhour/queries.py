@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from behaviorhour.catalog import Tables
 from behaviorhour.functions.times import UTC
-from behaviorhour.operators import activity, audiences, audits, behavior, publishers, reading, reports, rollups, versions
+from behaviorhour.operators import activity, audiences, audits, behavior, history, publishers, reading, reports, rollups, versions
 from behaviorhour.operators import prepare as P
 from behaviorhour.plans import erasure, hourly, layout, refresh
 from behaviorhour.schema import RAW_COLUMNS
@@ -449,6 +449,14 @@ def raw_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.raw_table_changes(t.raw(), merged.where(~F.col("uid").eqNullSafe(F.lit(CRAWLER))))
 
 
+def article_hour_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state of the per-article hourly counts while deliveries arrived, kept as a catalog table."""
+    name = fresh_table_name("article_hour_history")
+    states = history.article_hour_history(Tables(spark, data_dir).landing())
+    states.write.option("path", fresh_dir(spark, "article_hour_history")).saveAsTable(name)
+    return spark.table(name)
+
+
 # Streams over the landing table.
 
 

@@ -30,6 +30,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from behaviorhour.functions.codes import any_code_malformed
 from behaviorhour.functions.times import UTC, event_seconds, hour_key
+from behaviorhour.operators.history import runs_of_counts
 from behaviorhour.operators.landing import current_deliveries, rejected_deliveries
 from behaviorhour.operators.prepare import valid_events
 from behaviorhour.operators.rollups import both_hourly_counts, split_stacked, stacked_results
@@ -227,6 +228,11 @@ class LandingSinks:
         """The per-article hourly table over the current rows, publishes capped at one."""
         return self._rollup(spark)[1]
 
+    def article_history(self, spark: SparkSession) -> DataFrame:
+        """Every state of the per-article hourly table, by the stream's own batches since the last compaction."""
+        articles = self._read(spark, "changes").where("entity = 'article'").withColumnRenamed("entity_id", "aid")
+        return runs_of_counts(articles, self.zone)
+
     def rejected(self, spark: SparkSession) -> DataFrame:
         """Every distinct rejected delivery with its reason."""
         return self._read(spark, "quarantine").select(*LANDING_COLUMNS, "reject_reason")
