@@ -372,15 +372,21 @@ def erase_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return erasure.erase_user(Tables(spark, data_dir).raw(), CRAWLER, fresh_dir(spark, "kept_log"), users, articles)
 
 
+def _backfill_store(spark: SparkSession) -> hourly.BackfillStore:
+    return hourly.BackfillStore(
+        fresh_dir(spark, "backfill"), fresh_table_name("backfill_uid_hour"), fresh_table_name("backfill_aid_hour")
+    )
+
+
 def hour_by_hour_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both result tables rebuilt one committed hour at a time."""
-    store = hourly.BackfillStore(fresh_dir(spark, "backfill"))
+    store = _backfill_store(spark)
     return hourly.hour_by_hour_backfill(Tables(spark, data_dir).raw(), store)
 
 
 def restart_backfill_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A backfill left after three hours and resumed to the end."""
-    store = hourly.BackfillStore(fresh_dir(spark, "restart_backfill"))
+    store = _backfill_store(spark)
     raw = Tables(spark, data_dir).raw()
     for _ in zip(range(3), hourly.backfill_hours(raw, store)):
         pass

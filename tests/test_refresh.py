@@ -28,6 +28,10 @@ RESULT = bag([
 STALE = [("stale", 1, 0, 1, 0, "2026-02-01", 1)]
 
 
+def backfill_store(spark):
+    return hourly.BackfillStore(fresh_dir(spark, "backfill"), fresh_table_name("b_uid"), fresh_table_name("b_aid"))
+
+
 @pytest.fixture
 def tables(spark):
     """Two result tables with stale rows."""
@@ -89,7 +93,7 @@ def test_other_jobs_without_valid_rows(spark, tables):
         raw = raw_frame(spark, rows)
         before = bag(refresh.read_both(spark, *tables))
         assert bag(hourly.append_new_hours(raw, *tables)) == before
-        assert hourly.hour_by_hour_backfill(raw, hourly.BackfillStore(fresh_dir(spark, "backfill"))).count() == 0
+        assert hourly.hour_by_hour_backfill(raw, backfill_store(spark)).count() == 0
     # The log ends before the tables do: nothing is appended.
     old = raw_frame(spark, [("u1", "0", None, None, "a1", "2025-03-01 01:10:00")])
     assert bag(hourly.append_new_hours(old, *tables)) == before
@@ -144,7 +148,7 @@ def test_refresh_scans_once_and_reports_figures(spark, tables):
 
 @pytest.mark.parametrize("stop", ["first list", "staging", "last list"])
 def test_a_backfill_stopped_at_its_start_is_made_again(spark, monkeypatch, stop):
-    store = hourly.BackfillStore(fresh_dir(spark, "backfill"))
+    store = backfill_store(spark)
     assert hourly.hour_by_hour_backfill(raw_frame(spark, ROWS[:1]), store).count() == 2
     write, lists = hourly.BackfillStore._write_hours, []
 
@@ -171,13 +175,19 @@ def test_a_backfill_stopped_at_its_start_is_made_again(spark, monkeypatch, stop)
 
 def test_backfill_resumes_without_reading_again(spark):
     raw = raw_frame(spark, ROWS)
-    store = hourly.BackfillStore(fresh_dir(spark, "backfill"))
+    store = backfill_store(spark)
     done = [hour for _, hour in zip(range(1), hourly.backfill_hours(raw, store, resume=True))]
     left = store.left(spark)
     assert len(done) == 1 and len(left) == 2 and min(left) > done[0]
-    # A stop inside an hour leaves its partition without the record.
-    store._staged(spark).where(f"hour_key = {left[0]} AND part = 'user'").write.mode("append").partitionBy("hour_key").parquet(f"{store.path}/tables")
+    # What is committed can be read from the result tables by name.
+    assert spark.table(store.user_table).select("hour_key").distinct().collect() == [(done[0],)]
+    assert spark.table(store.article_table).select("hour_key").distinct().collect() == [(done[0],)]
+    # A stop inside an hour leaves its partition in one table alone.
+    store._staged(spark).where(f"hour_key = {left[0]} AND part = 'user'").write.mode("append").partitionBy("part", "hour_key").parquet(f"{store.path}/tables")
     assert store.left(spark) == left
+    # A new session may not know the tables.
+    for name in (store.user_table, store.article_table):
+        spark.sql(f"DROP TABLE {name}")
     nothing = raw.limit(0)
     assert bag(hourly.hour_by_hour_backfill(nothing, store, resume=True)) == RESULT
     assert bag(hourly.hour_by_hour_backfill(raw_frame(spark, ROWS[:1]), store)) != RESULT
