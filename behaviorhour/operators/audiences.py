@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from behaviorhour.workspace import staged
@@ -11,6 +11,34 @@ from behaviorhour.workspace import staged
 SKETCH_SIZE = 16
 #: Levels between a user and one who reads twice as many articles.
 LEVELS_PER_DOUBLING = 4
+#: Groups in which articles are numbered apart from each other.
+NUMBER_GROUPS = 1024
+#: Parts in which meetings are counted, for each part of an ordinary shuffle.
+PARTS_PER_SHUFFLE = 8
+
+
+def _byte(count: Column) -> Column:
+    """A count rounded down to one byte. The sum of two is never above that of the counts, unless it is negative."""
+    return F.greatest(F.least(F.floor(count), F.lit(127)), F.lit(-128)).cast("tinyint")
+
+
+def _numbered(articles: DataFrame) -> DataFrame:
+    """Adds ``number``, an integer of four bytes that no other article has."""
+    group = F.pmod(F.hash("aid"), F.lit(NUMBER_GROUPS))
+    place = F.row_number().over(Window.partitionBy("number_group").orderBy("aid"))
+    return articles.withColumn("number_group", group).withColumn("number", place * NUMBER_GROUPS + F.col("number_group")).drop("number_group")
+
+
+def partner_lists(read: DataFrame, least: float) -> DataFrame:
+    """For each article that a user reads, the larger ones that the user reads too, as arrays; one row instead of one per pair.
+
+    Articles more than 1 / ``least`` times as large are left out.
+    """
+    lists = read.groupBy("uid").agg(F.array_sort(F.collect_list(F.struct("readers", "number", "part", "rest"))).alias("articles"))
+    placed = lists.select(F.posexplode("articles").alias("place", "a"), "articles").withColumn("most", F.col("a.readers") / least + 1e-6)
+    larger = F.filter(F.slice("articles", F.col("place") + 2, F.size("articles")), lambda b: b["readers"] <= F.col("most"))
+    found = placed.select("a.number", "a.part", "a.rest", larger.alias("b")).where(F.size("b") > 0)
+    return found.select(F.col("number").alias("number_a"), "part", "rest", *[F.col(f"b.{c}").alias(f"{c}_b") for c in ("number", "part", "rest")])
 
 
 def similar_audiences(events: DataFrame, least: float = 0.1) -> DataFrame:
@@ -24,6 +52,10 @@ def similar_audiences(events: DataFrame, least: float = 0.1) -> DataFrame:
 
     Prefixes end between levels of busyness, of which there are a few hundred at
     most, so no audience is ever sorted or held in one place.
+
+    Articles that meet are by far the most data. Each article is sent the larger
+    ones on a reader's list as arrays of short numbers, so a meeting takes a few
+    bytes and is counted where it arrives.
     """
     readers = events.where("is_view = 1").select("aid", "uid").distinct()
     busy = readers.groupBy("uid").agg(F.floor(F.log2(F.count(F.lit(1))) * LEVELS_PER_DOUBLING).alias("level"))
@@ -39,13 +71,25 @@ def similar_audiences(events: DataFrame, least: float = 0.1) -> DataFrame:
         F.max(F.when(F.col("busier") > spare, F.col("level"))).alias("cut"),
         F.coalesce(F.max(F.when(F.col("busier") <= spare, F.col("busier"))), F.lit(0)).alias("busiest"),
     )
+    # Two articles must share this much of both their sizes together. Readers that never meet are among the busiest of one of them.
+    part = F.col("readers") * (least / (1 + least)) - 1e-6
+    articles = staged(_numbered(articles).withColumns({"part": _byte(part), "rest": _byte(part - F.col("busiest"))}), "articles")
     placed = readers.join(articles, "aid")
-    prefix = placed.where("level <= cut").select("uid", F.struct("aid", "readers", "cut", "busiest").alias("article"))
+    sent = partner_lists(placed.where("level <= cut"), least)
+    # Small parts, as each counts its pairs in memory.
+    parts = PARTS_PER_SHUFFLE * int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = sent.repartition(parts, "number_a").select("number_a", "part", "rest", F.inline(F.arrays_zip("number_b", "part_b", "rest_b")))
+    enough = F.least(F.col("part").cast("int") + F.col("rest_b"), F.col("rest").cast("int") + F.col("part_b"))
+    counted = met.groupBy("number_a", "number_b").agg(F.count(F.lit(1)).alias("met"), F.first(enough).alias("enough")).where("met >= enough")
     a, b = F.col("a"), F.col("b")
-    fits = (a["aid"] < b["aid"]) & (a["readers"] >= b["readers"] * least - 1e-6) & (b["readers"] >= a["readers"] * least - 1e-6)
-    met = prefix.withColumnRenamed("article", "a").join(prefix.withColumnRenamed("article", "b"), "uid").where(fits)
+    for side in ("a", "b"):
+        counted = counted.join(articles.select(F.col("number").alias(f"number_{side}"), F.struct("aid", "readers", "cut", "busiest").alias(side)), f"number_{side}")
+    # Numbers say nothing of the order of ids.
+    counted = counted.select("met", F.least(a["aid"], b["aid"]).alias("first"), "a", "b").select(
+        "met", F.when(a["aid"] == F.col("first"), a).otherwise(b).alias("a"), F.when(a["aid"] == F.col("first"), b).otherwise(a).alias("b")
+    )
     # Common readers up to the lower of both cuts are all found; the others are among the busiest of that article.
-    counted = met.groupBy("a", "b").agg(F.count(F.lit(1)).alias("met")).withColumns({
+    counted = counted.withColumns({
         "lower": F.when(a["cut"] <= b["cut"], a).otherwise(b), "other": F.when(a["cut"] <= b["cut"], b["aid"]).otherwise(a["aid"]),
     })
     most = F.col("met") + F.col("lower.busiest")

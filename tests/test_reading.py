@@ -66,6 +66,22 @@ def test_funnel_steps_must_be_in_order_and_within_a_day(spark):
     assert bag(reading.reading_funnel(raw)) == bag([("a", 3, 2), ("c", 0, 0)])
 
 
+def test_a_reader_sends_one_row_per_article_not_per_pair(spark):
+    read = spark.range(40).selectExpr("'u' AS uid", "CAST(id AS INT) AS number", "id + 10 AS readers", "1Y AS part", "0Y AS rest")
+    sent = audiences.partner_lists(read, 0.5).collect()
+    # The last article has no larger one; none is paired with one over twice its size.
+    assert {r["number_a"]: list(r["number_b"]) for r in sent} == {n: list(range(n + 1, min(39, 2 * n + 10) + 1)) for n in range(39)}
+
+
+def test_similar_audiences_of_large_articles(spark):
+    # Made up: two audiences of 3000 that share exactly a tenth of all their readers, or one reader less.
+    for shared, expected in ((600, 1), (599, 0)):
+        ids = spark.range(3300).selectExpr("id", "CAST(id AS STRING) AS uid")
+        a, b = ids.where("id < 3000"), ids.where(f"id < {shared}").unionByName(ids.selectExpr("id", "concat('x', id) AS uid").where(f"id >= {shared} AND id < 3600"))
+        events = a.selectExpr("'A' AS aid", "uid", "1 AS is_view").unionByName(b.selectExpr("'B' AS aid", "uid", "1 AS is_view"))
+        assert audiences.similar_audiences(events, 600 / 5700).count() == expected
+
+
 def test_similar_audiences_match_all_pairs(spark):
     draw = random.Random(4)
     # Made-up audiences of very different sizes; one user reads everything, some read much.
