@@ -58,8 +58,10 @@ def test_strict_merge_raises_on_conflicting_latest(spark):
     with pytest.raises(L.ConflictingDeliveriesError):
         L.latest_deliveries_strict(L.counting_deliveries(df))
     clean = df.where(F.col("rowkey") != "r3")
-    got = {r["rowkey"] for r in L.latest_deliveries_strict(L.counting_deliveries(clean)).collect()}
-    assert got == {"r1", "r4", "r5"}
+    latest = L.latest_deliveries_strict(L.counting_deliveries(clean))
+    assert {r["rowkey"] for r in latest.collect()} == {"r1", "r4", "r5"}
+    # Chosen once: whoever reads them again finds them stored.
+    assert all("latest-deliveries" in path for path in latest.inputFiles()) and latest.inputFiles()
 
 
 STREAMED = [d for d in DELIVERIES if d[0] != "r3"]
