@@ -182,7 +182,10 @@ def test_changes_are_looked_for_only_in_ranges_that_differ(spark):
     new = [row if row[0] != "1772307-3" else ("1772307-3", "u", None, "1", None, "a", "t") for row in old]
     before, after = (spark.createDataFrame(part, RAW_SCHEMA) for part in (old, new[::-1]))
     assert [r.key_range for r in versions.changed_ranges(before, after, chars=7).collect()] == ["1772307"]
-    [row] = versions.raw_table_changes(before, after, chars=7).collect()
+    changes = versions.raw_table_changes(before, after, chars=7)
+    # The ranges are settled before any row is read for matching.
+    assert any("changed-ranges" in path for path in changes.inputFiles())
+    [row] = changes.collect()
     assert (row.rowkey, row.change, row.old_comment_code, row.new_comment_code) == ("1772307-3", "changed", "null", None)
     assert versions.raw_table_changes(before, before).count() == 0
     # A null that moves to another column is a change, and so is a whole range that goes.
