@@ -193,6 +193,15 @@ def test_backfill_resumes_without_reading_again(spark):
     assert bag(hourly.hour_by_hour_backfill(raw_frame(spark, ROWS[:1]), store)) != RESULT
 
 
+def test_committing_an_hour_does_not_write_its_rows_again(spark):
+    store = backfill_store(spark)
+    hours = hourly.backfill_hours(raw_frame(spark, ROWS), store)
+    first = next(hours)
+    for name, part in ((store.user_table, "user"), (store.article_table, "article")):
+        files = spark.table(name).inputFiles()
+        assert files and all(f"/staged/hour_key={first}/part={part}/" in f for f in files)
+
+
 def test_strict_load_and_checks_survive_large_counts(spark, tables):
     large = str(2**31 - 1)
     lines = [("\x01".join(["u", large, large, large, "0", "2026-03-01", "1"]),), ("\x01".join(["u", "3", "1", "1", "1", "2026-03-01", "1"]),)]
