@@ -202,6 +202,23 @@ def test_committing_an_hour_does_not_write_its_rows_again(spark):
         assert files and all(f"/staged/hour_key={first}/part={part}/" in f for f in files)
 
 
+def test_an_hour_stopped_before_its_record_is_committed_again(spark, monkeypatch):
+    store = backfill_store(spark)
+    show, shown = hourly.BackfillStore._show, []
+
+    def stopping(self, session, keys):
+        show(self, session, keys)
+        shown.extend(keys)
+        if len(shown) == 2:
+            raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(hourly.BackfillStore, "_show", stopping)
+        hourly.hour_by_hour_backfill(raw_frame(spark, ROWS), store)
+    assert len(store.left(spark)) == 2 and shown[1] in store.left(spark)
+    assert bag(hourly.hour_by_hour_backfill(raw_frame(spark, []), store, resume=True)) == RESULT
+
+
 def test_strict_load_and_checks_survive_large_counts(spark, tables):
     large = str(2**31 - 1)
     lines = [("\x01".join(["u", large, large, large, "0", "2026-03-01", "1"]),), ("\x01".join(["u", "3", "1", "1", "1", "2026-03-01", "1"]),)]
