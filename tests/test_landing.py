@@ -16,7 +16,7 @@ from behaviorhour.operators import prepare as P
 from behaviorhour.operators import rollups
 from behaviorhour.operators.audits import late_publish_changes
 from behaviorhour.plans import hourly
-from behaviorhour.schema import RAW_COLUMNS, RAW_SCHEMA, result_schema
+from behaviorhour.schema import LANDING_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, result_schema
 from behaviorhour.sinks.tables import ResultTable
 from behaviorhour.streaming.landing import LandingSinks, run_landing_stream
 from behaviorhour.workspace import fresh_dir, fresh_table_name
@@ -208,6 +208,32 @@ def test_upsert_and_incremental_refresh_by_hand(spark):
     assert {r["rowkey"]: r["behavior_time"][11:13] for r in merged.collect()} == {"r1": "00", "r4": "02", "r5": "00", "r9": "07"}
 
 
+def test_incremental_refresh_joins_the_log_once(spark):
+    joined = spark.sparkContext.accumulator(0)
+
+    # Optimised plans may repeat other functions in filters.
+    @F.udf("string")
+    def watched(key):
+        joined.add(1)
+        return key
+
+    # Two publishes of an article in one hour, of which a delivery replaces one by a view.
+    log = spark.createDataFrame([
+        ("r1", "u1", "0", None, None, "a1", "2026-03-01 05:10:00"),
+        ("r2", "u2", "0", None, None, "a1", "2026-03-01 05:20:00"),
+        ("r3", "u2", "0", None, None, "a2", "2026-03-01 05:30:00"),
+    ], RAW_SCHEMA).withColumn("rowkey", watched.asNondeterministic()("rowkey"))
+    delivered = {"rowkey": "r2", "uid": "u2", "view_code": "1", "aid": "a1", "behavior_time": "2026-03-01 05:20:00", "arrived_at": at(400), "batch_id": 1}
+    landing = landing_frame(spark, [tuple(delivered.get(c) for c in LANDING_SCHEMA.names)])
+    got = hourly.incremental_hour_refresh(log, landing, *_priors(spark, [], []), fresh_dir(spark, "bad"))
+    hour = ("2026-03-01", 5)
+    assert bag(got) == bag([
+        ("user", "u1", 1, 1, 0, 0, *hour), ("user", "u2", 2, 1, 1, 0, *hour),
+        ("article", "a1", 2, 1, 1, 0, *hour), ("article", "a2", 1, 1, 0, 0, *hour),
+    ])
+    assert joined.value == 3
+
+
 def test_touched_hours_leave_other_days_alone(spark):
     rows = [("x", 1, 0, 1, 0, day, hour) for day in ("2026-03-01", "2026-03-02", "2026-03-03") for hour in (1, 2)]
     table, _ = _priors(spark, rows, [])
