@@ -155,6 +155,16 @@ def test_publisher_rank_matches_the_stated_steps(spark):
     assert {r.score for r in publishers.publisher_rank(valid_events(raw.where("uid = 'quiet'"))).collect()} == {1.0}
 
 
+def test_publisher_rank_steps_move_numbers_of_articles_with_votes(spark, monkeypatch):
+    kept, stage = {}, publishers.staged
+    monkeypatch.setattr(publishers, "staged", lambda df, label: kept.setdefault(label, stage(df, label)))
+    raw = rows(spark, ("u1", PUBLISH, "a1", 0), ("u2", PUBLISH, "a2", 1), ("u2", COMMENT, "a1", 2), ("u3", COMMENT, "a2", 3))
+    publishers.publisher_rank(valid_events(raw), tolerance=1.0)
+    assert kept["votes-of-publishers"].dtypes == [("member", "bigint"), ("article", "bigint"), ("part", "double")]
+    # Only u2 publishes and votes, so a2 passes nothing on between publishers.
+    assert kept["articles-with-votes"].count() == 1
+
+
 def test_sample_is_the_same_for_any_split_and_right_on_average(spark):
     draw = random.Random(9)
     hours = [(f"u{i}", n, 0, n, 0, "2026-03-01", h) for h in range(20) for i in range(100) for n in [int(draw.paretovariate(1.2))]]
