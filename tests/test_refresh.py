@@ -202,6 +202,20 @@ def test_committing_an_hour_does_not_write_its_rows_again(spark):
         assert files and all(f"/staged/hour_key={first}/part={part}/" in f for f in files)
 
 
+def test_committing_an_hour_runs_no_job(spark):
+    store = backfill_store(spark)
+    store.start(raw_frame(spark, ROWS))
+    first, *later = store.left(spark)
+    context = spark.sparkContext
+    context.setJobGroup("commit", "one hour")
+    try:
+        store.commit(spark, first)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert not context.statusTracker().getJobIdsForGroup("commit")
+    assert store.left(spark) == later
+
+
 def test_an_hour_stopped_before_its_record_is_committed_again(spark, monkeypatch):
     store = backfill_store(spark)
     show, shown = hourly.BackfillStore._show, []
