@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from behaviorhour import queries
 from behaviorhour.operators import landing as L
 from behaviorhour.operators import prepare as P
 from behaviorhour.operators import rollups
@@ -53,6 +54,19 @@ def test_current_delivery_rule(spark):
     assert current["r4"]["behavior_time"] == "2026-03-01 02:40:00"
 
 
+@pytest.mark.parametrize("files", [1, 3])
+def test_streams_read_a_landing_table_of_one_file_or_many(spark, tmp_path, files):
+    written, table = tmp_path / "written", tmp_path / "data" / "behavior_landing.parquet"
+    landing_frame(spark, DELIVERIES).repartition(files).write.parquet(str(written))
+    table.parent.mkdir()
+    if files == 1:
+        shutil.copy(next(written.glob("part-*")), table)
+    else:
+        shutil.copytree(written, table)
+    got = queries.stream_landing_dedup(spark, str(table.parent))
+    assert bag(got) == bag(L.current_deliveries(L.counting_deliveries(landing_frame(spark, DELIVERIES))))
+
+
 def test_strict_merge_raises_on_conflicting_latest(spark):
     df = landing_frame(spark, DELIVERIES)
     with pytest.raises(L.ConflictingDeliveriesError):
