@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from behaviorhour.functions.times import UTC, hour_labels
@@ -10,12 +10,18 @@ from behaviorhour.operators.prepare import valid_events
 from behaviorhour.operators.rollups import article_hourly
 from behaviorhour.plans.refresh import read_both
 from behaviorhour.sinks.tables import ResultTable
-from behaviorhour.sources.tables import read_raw
 from behaviorhour.workspace import staged
 
 HOUR = ["aid", "day_time", "hour_time"]
 
 
+def article_hours_without(events: DataFrame, erased: Column, zone: str = UTC) -> DataFrame:
+    """The article-hours that erased events counted in, with the counts and the number (``left_rows``) of all other events."""
+    flags = [F.when(erased, 0).otherwise(F.col(c)).alias(c) for c in ("is_publish", "is_view", "is_comment")]
+    marked = events.select("aid", "hour_key", *flags, erased.cast("int").alias("erased_rows"), (~erased).cast("int").alias("left_rows"))
+    return article_hourly(marked, zone, ["erased_rows", "left_rows"]).where("erased_rows > 0")
+
+
 def erase_user(raw: DataFrame, uid: str, kept_path: str, users: ResultTable, articles: ResultTable, zone: str = UTC) -> DataFrame:
     """Erase every trace of ``uid`` and return both result tables, stacked.
 
@@ -23,21 +29,20 @@ def erase_user(raw: DataFrame, uid: str, kept_path: str, users: ResultTable, art
     rows leave the per-user table. Article rows that the user's valid actions
     counted in take the counts of the remaining rows, or go if none remain;
     no row is added and no other row changes. A second run changes nothing.
+
+    One aggregation finds these hours and their remaining counts, so the raw
+    rows are not joined with the hours of a user who may be very busy.
     """
     spark = raw.sparkSession
     is_user = F.col("uid").eqNullSafe(F.lit(uid))
     raw.where(~is_user).write.mode("overwrite").parquet(kept_path)
-    kept = read_raw(spark, kept_path)
-
-    gone = valid_events(raw.where(is_user), zone).select("aid", "hour_key").distinct()
-    gone = staged(gone, "erased-article-hours")
-    labels = hour_labels("hour_key", zone)
-    gone_hours = gone.select("aid", labels["day_time"].alias("day_time"), labels["hour_time"].alias("hour_time"))
-    left = article_hourly(valid_events(kept, zone).join(gone, ["aid", "hour_key"], "left_semi"), zone)
 
+    corrections = staged(article_hours_without(valid_events(raw, zone), is_user, zone), "erased-article-hours")
+    # Merged, as hours that take little room in files may be too many to hold in memory at once.
+    hours = corrections.select(*HOUR).hint("merge")
     old = articles.read(spark)
-    corrected = left.join(old.select(*HOUR), HOUR, "left_semi").select(*articles.columns)
-    new_articles = staged(old.join(gone_hours, HOUR, "left_anti").select(*articles.columns).unionByName(corrected), "articles-without-user")
+    corrected = corrections.where("left_rows > 0").join(old.select(*HOUR).hint("merge"), HOUR, "left_semi").select(*articles.columns)
+    new_articles = staged(old.join(hours, HOUR, "left_anti").select(*articles.columns).unionByName(corrected), "articles-without-user")
     new_users = staged(users.read(spark).where(~is_user), "users-without-user")
     users.replace(new_users)
     articles.replace(new_articles)

@@ -5,6 +5,7 @@ from helpers import bag, raw_frame
 from pyspark.sql import functions as F
 
 from behaviorhour.operators import audits
+from behaviorhour.operators.prepare import valid_events
 from behaviorhour.plans import erasure, hourly, layout, refresh
 from behaviorhour.schema import RAW_SCHEMA, result_schema
 from behaviorhour.sinks.tables import ResultTable
@@ -259,3 +260,11 @@ def test_erased_user_leaves_no_trace(spark, tables):
     rest = spark.read.parquet(kept)
     assert bag(rest.select("uid")) == bag([("u2",), ("u2",), (None,)])
     assert bag(erasure.erase_user(rest, "u1", fresh_dir(spark, "kept"), users, articles)) == expected
+
+
+def test_counts_without_a_user_need_no_join_with_the_log(spark):
+    raw = raw_frame(spark, [*ROWS, ("u3", "0", None, None, "a1", "2026-03-01 01:30:00")])
+    found = erasure.article_hours_without(valid_events(raw), F.col("uid") == "u1")
+    # Counts of the other users, then the rows of the erased user and of all others.
+    assert bag(found) == bag([("a1", 2, 1, 1, 0, "2026-03-01", 1, 1, 2), ("a1", 0, 0, 0, 0, "2026-03-01", 4, 1, 0)])
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
